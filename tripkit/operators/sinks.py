@@ -73,7 +73,8 @@ def ensure_partitioned(spark: SparkSession, location: str, schema: T.StructType,
     if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
                   f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if _path_exists(spark, location):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
