@@ -96,13 +96,34 @@ def insert_partitions(spark: SparkSession, df: DataFrame, table: str, partition_
         _balanced(ordered, partition_col).write.insertInto(table, overwrite=overwrite)
 
 
+def existing_partitions(spark: SparkSession, table: str, partition_col: str) -> set:
+    """Values of the table's registered partitions (catalog metadata, no data read)."""
+    out = set()
+    prefix = f"{partition_col}="
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        text = row[0]
+        if text.startswith(prefix):
+            value = text[len(prefix):]
+            out.add(None if value == "__HIVE_DEFAULT_PARTITION__" else _parse_date(value))
+    return out
+
+
+def _parse_date(text: str):
+    import datetime as dt
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return text
+
+
 def clear_partitions(spark: SparkSession, table: str, partition_col: str, values) -> None:
-    """Empty the listed partitions and drop them from the table.
+    """Empty the listed partitions that exist and drop them from the table.
 
     Uses a static-partition INSERT OVERWRITE of no rows, which Spark executes
     by deleting the partition's files and unregistering it.
     """
-    values = list(values)
+    present = existing_partitions(spark, table, partition_col)
+    values = [v for v in values if v in present]
     if not values:
         return
     data_fields = [f for f in spark.table(table).schema.fields if f.name != partition_col]
@@ -128,6 +149,13 @@ def load_window(spark: SparkSession, source: DataFrame, table: str, ts: str, sta
     insert_partitions(spark, rows, table, partition_col, overwrite=False)
 
 
+def _ts_lit(value) -> Column:
+    import datetime as dt
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def _days(start, end) -> list:
     import datetime as dt
     s = dt.datetime.fromisoformat(start) if isinstance(start, str) else start
@@ -150,16 +178,21 @@ def replace_window(spark: SparkSession, incoming: DataFrame, table: str, ts: str
     Days of the window left with no rows are removed. Rerunning the same
     replacement gives the same table, and adjacent windows compose.
     """
-    days = _days(start, end)
+    present = existing_partitions(spark, table, partition_col)
+    days = [d for d in _days(start, end)]
+    stored_days = [d for d in days if d in present]
     window_rows = in_window(incoming, ts, start, end).withColumn(partition_col, F.to_date(F.col(ts)))
     stored = spark.table(table)
-    touched = stored.where(F.col(partition_col).isin(days))
-    inside = (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
-    kept = touched.where(~inside | F.col(ts).isNull())
-    new_rows = materialize(spark, kept.unionByName(window_rows.select(*stored.columns)))
+    new_rows = window_rows.select(*stored.columns)
+    if stored_days:
+        lo, hi = _ts_lit(start), _ts_lit(end)
+        inside = (F.col(ts) >= lo) & (F.col(ts) < hi)
+        kept = stored.where(F.col(partition_col).isin(stored_days)).where(~inside | F.col(ts).isNull())
+        new_rows = materialize(spark, kept.unionByName(new_rows))
     insert_partitions(spark, new_rows, table, partition_col, overwrite=True)
-    filled = {r[0] for r in new_rows.select(partition_col).distinct().collect()}
-    clear_partitions(spark, table, partition_col, [d for d in days if d not in filled])
+    if stored_days:
+        filled = {r[0] for r in new_rows.select(partition_col).distinct().collect()}
+        clear_partitions(spark, table, partition_col, [d for d in stored_days if d not in filled])
 
 
 # ------------------------------------------------------------------ keyed rewrites
