@@ -215,3 +215,33 @@ def monthly_revenue_per_location(spark: SparkSession, root: str) -> DataFrame:
     """
     monthly_zone_revenue(spark, root).createOrReplaceTempView(REPORT_VIEW)
     return spark.table(REPORT_VIEW)
+
+
+def star_schema_build(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """The whole star-schema job, a full refresh on every run.
+
+    Writes the yellow and green staging tables and both dimensions, defines
+    the unioned trips and the trip fact as views over the stored staging,
+    records the accepted payment-code test for both staging tables, exposes
+    the report under its reporting name and returns it.
+    """
+    workspace = workspace or run_dir(spark, "star_schema_build")
+    paths = {name: f"{workspace}/{name}" for name in
+             ("stg_yellow_trips", "stg_green_trips", "dim_zones", "dim_vendors", "test_results")}
+    replace_table(stage_yellow(read_table(spark, root, "yellow_trips")), paths["stg_yellow_trips"])
+    replace_table(stage_green(read_table(spark, root, "green_trips")), paths["stg_green_trips"])
+    yellow = spark.read.parquet(paths["stg_yellow_trips"])
+    green = spark.read.parquet(paths["stg_green_trips"])
+    unioned = union_trips(yellow, green)
+    unioned.createOrReplaceTempView("trips_unioned")
+    replace_table(zone_dimension(read_table(spark, root, "taxi_zones")), paths["dim_zones"])
+    replace_table(vendor_dimension(unioned), paths["dim_vendors"])
+    fact = trip_fact(unioned, spark.read.parquet(paths["dim_zones"]),
+                     spark.read.parquet(paths["dim_vendors"]))
+    fact.createOrReplaceTempView("fct_trips")
+    check = [quality.accepted_values("payment_type", [1, 2, 3, 4, 5])]
+    replace_table(quality.union_checks([quality.run_checks(yellow, "stg_yellow_trips", check),
+                                        quality.run_checks(green, "stg_green_trips", check)]),
+                  paths["test_results"])
+    zone_revenue_by_month(fact).createOrReplaceTempView(REPORT_VIEW)
+    return spark.table(REPORT_VIEW)
