@@ -25,6 +25,7 @@ CASES = [
     (reports.fhv_base_monthly_trips, sql.FHV_BASE_MONTHLY_TRIPS),
     (reports.service_monthly_kpis, sql.SERVICE_MONTHLY_KPIS),
     (reports.accepted_payment_codes_check, star_schema_sql.ACCEPTED_PAYMENT_CODES),
+    (reports.raw_trip_checks, sql.RAW_TRIP_CHECKS),
 ]
 
 

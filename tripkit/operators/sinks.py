@@ -82,17 +82,26 @@ def _partition_values_literal(value) -> str:
     return f"DATE'{value.isoformat()}'"
 
 
-def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
-    # Adaptive rebalance: rows of a day stay together per file group, a day too
-    # large for one task is split and tiny days are combined.
-    return df.hint("rebalance", partition_col)
+# Settings for partitioned writes. The rows are rebalanced on the partition
+# columns: each partition value goes to one task (one file), and adaptive
+# execution splits a value too large for one task. Coalescing is off so small
+# partition values are spread over all tasks instead of being packed into a
+# few, which would serialize the per-file cost; it adds no files.
+PARTITIONED_WRITE_CONF = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def _balanced(df: DataFrame, *partition_cols: str) -> DataFrame:
+    return df.hint("rebalance", *partition_cols)
 
 
 def insert_partitions(spark: SparkSession, df: DataFrame, table: str, partition_col: str,
                       overwrite: bool) -> None:
     """Append to, or dynamically overwrite, the partitions ``df`` has rows for."""
     ordered = df.select(*spark.table(table).columns)
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_conf(spark, PARTITIONED_WRITE_CONF):
         _balanced(ordered, partition_col).write.insertInto(table, overwrite=overwrite)
 
 
@@ -261,9 +270,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def land_raw(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
     """Lay rows out in folders by ``partition_by``, replacing only the folders written."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(root))
+    spark = df.sparkSession
+    with session_conf(spark, PARTITIONED_WRITE_CONF):
+        (_balanced(df, *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(root))
 
 
 # ------------------------------------------------------------------------ loaders

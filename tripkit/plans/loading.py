@@ -162,10 +162,18 @@ def export_trips_jdbc(spark: SparkSession, root: str, url: str = DERBY_MEMORY_UR
 def parse_trip_csv(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Typed rows from raw CSV text; rejected lines go to a quarantine table."""
     workspace = workspace or run_dir(spark, "parse_trip_csv")
-    accepted, rejected = csv_text.parse_lines(read_table(spark, root, "csv_lines"))
-    replace_table(rejected, f"{workspace}/rejected_lines")
-    replace_table(accepted, f"{workspace}/parsed_trips")
-    return spark.read.parquet(f"{workspace}/parsed_trips")
+    flagged = csv_text.parse_flagged(read_table(spark, root, "csv_lines"))
+    replace_table(flagged.withColumn("outcome", F.when(F.col("rejected"), "quarantine")
+                                     .otherwise("parsed")).drop("rejected"),
+                  f"{workspace}/lines", partition_by=["outcome"])
+    stored = spark.read.parquet(f"{workspace}/lines")
+    return stored.where(F.col("outcome") == "parsed").select(*csv_text.OUTPUT_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, workspace: str) -> DataFrame:
+    """The lines :func:`parse_trip_csv` set aside: file name, line number and text."""
+    stored = spark.read.parquet(f"{workspace}/lines")
+    return stored.where(F.col("outcome") == "quarantine").select("file_name", "line_number", "line")
 
 
 def first_available_files(spark: SparkSession, root: str) -> DataFrame:

@@ -337,3 +337,20 @@ def accepted_payment_codes_check(spark: SparkSession, root: str) -> DataFrame:
     """Staged payment codes must be 1 to 5; violations counted per staging table."""
     return payment_code_checks(ss.stage_yellow(read_table(spark, root, "yellow_trips")),
                                ss.stage_green(read_table(spark, root, "green_trips")))
+
+
+def raw_checks(raw: DataFrame, table_name: str, pickup: str) -> DataFrame:
+    """Column checks of one raw trip table, all in one aggregation pass."""
+    return quality.run_checks(raw, table_name, [
+        quality.not_null("VendorID"), quality.not_null(pickup), quality.not_null("PULocationID"),
+        quality.not_null("DOLocationID"), quality.non_negative("trip_distance"),
+        quality.non_negative("fare_amount"), quality.non_negative("total_amount"),
+        quality.positive("passenger_count"),
+        quality.accepted_values("payment_type", [0, 1, 2, 3, 4, 5, 6])])
+
+
+def raw_trip_checks(spark: SparkSession, root: str) -> DataFrame:
+    """One pass of column checks over raw yellow and green trips."""
+    return quality.union_checks([
+        raw_checks(read_table(spark, root, "yellow_trips"), "yellow_trips", "tpep_pickup_datetime"),
+        raw_checks(read_table(spark, root, "green_trips"), "green_trips", "lpep_pickup_datetime")])

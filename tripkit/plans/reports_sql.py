@@ -131,3 +131,24 @@ SERVICE_MONTHLY_KPIS = " UNION ALL ".join([
     _kpi("yellow_trips", "yellow", "tpep_pickup_datetime", True),
     _kpi("green_trips", "green", "lpep_pickup_datetime", True),
     _kpi("fhv_trips", "fhv", "pickup_datetime", False)])
+
+
+def _raw_checks(table: str, pickup: str) -> str:
+    checks = [("VendorID", "not_null", "VendorID IS NULL"),
+              (pickup, "not_null", f"{pickup} IS NULL"),
+              ("PULocationID", "not_null", "PULocationID IS NULL"),
+              ("DOLocationID", "not_null", "DOLocationID IS NULL"),
+              ("trip_distance", "non_negative", "trip_distance < 0"),
+              ("fare_amount", "non_negative", "fare_amount < 0"),
+              ("total_amount", "non_negative", "total_amount < 0"),
+              ("passenger_count", "positive", "passenger_count <= 0"),
+              ("payment_type", "accepted_values", "payment_type NOT IN (0, 1, 2, 3, 4, 5, 6)")]
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{name}' AS check_name, "
+        f"count(*) FILTER (WHERE {cond}) AS observed, CAST(0 AS BIGINT) AS expected, "
+        f"count(*) FILTER (WHERE {cond}) = 0 AS passed FROM {table}"
+        for col, name, cond in checks)
+
+
+RAW_TRIP_CHECKS = (_raw_checks("yellow_trips", "tpep_pickup_datetime") + " UNION ALL "
+                   + _raw_checks("green_trips", "lpep_pickup_datetime"))
