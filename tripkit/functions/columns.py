@@ -28,6 +28,11 @@ def vendor_name(vendor_id: Column | str) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_VENDOR))
 
 
+def source_file_name(service: Column | str, year: Column | str, month: Column | str) -> Column:
+    """``<service>_tripdata_<YYYY>-<MM>``, month zero-padded."""
+    return F.format_string("%s_tripdata_%04d-%02d", _col(service), _col(year), _col(month))
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's calendar month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

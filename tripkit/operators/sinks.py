@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tripkit.operators.transforms import in_window
 from tripkit.session import session_conf, shared_dir
+from tripkit.sources.files import read_any
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -34,6 +35,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing rows; every read recomputes it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to the table at ``path``; duplicates stay."""
     writer = df.write.mode("append")
@@ -128,8 +135,8 @@ def _parse_date(text: str):
 def clear_partitions(spark: SparkSession, table: str, partition_col: str, values) -> None:
     """Empty the listed partitions that exist and drop them from the table.
 
-    Uses a static-partition INSERT OVERWRITE of no rows, which Spark executes
-    by deleting the partition's files and unregistering it.
+    A static-partition INSERT OVERWRITE of no rows makes Spark delete the
+    partition's files; the partitions are then dropped from the catalog.
     """
     present = existing_partitions(spark, table, partition_col)
     values = [v for v in values if v in present]
@@ -146,6 +153,9 @@ def clear_partitions(spark: SparkSession, table: str, partition_col: str, values
                       f"SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+    specs = ", ".join(f"PARTITION (`{partition_col}` = {_partition_values_literal(v)})"
+                      for v in values)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
 def load_window(spark: SparkSession, source: DataFrame, table: str, ts: str, start, end,
@@ -286,13 +296,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
        .jdbc(url, table, properties=properties or {}))
 
 
-def read_any(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """Parquet when the name ends in ``.parquet``, otherwise CSV with a header."""
-    if path.lower().endswith(".parquet"):
-        return spark.read.parquet(path), "parquet"
-    return spark.read.csv(path, header=True, inferSchema=True), "csv"
-
-
 def load_file(spark: SparkSession, path: str, target: str) -> dict:
     """Read one file by its suffix and replace ``target`` with its rows.
 

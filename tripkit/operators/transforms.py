@@ -30,6 +30,26 @@ def conform(df: DataFrame, spec: Sequence[tuple[str, Column | str]]) -> DataFram
                        for name, src in spec])
 
 
+def with_constants(df: DataFrame, **values) -> DataFrame:
+    """Add literal columns; a value given as ``(None, "type")`` is a typed NULL."""
+    cols = []
+    for name, value in values.items():
+        if isinstance(value, tuple) and value[0] is None:
+            cols.append(F.lit(None).cast(value[1]).alias(name))
+        else:
+            cols.append(F.lit(value).alias(name))
+    return df.select("*", *cols)
+
+
+def decode(c: Column | str, mapping: Mapping, default) -> Column:
+    """Searched CASE: each key maps to its value, anything else (and NULL) to ``default``."""
+    col = F.col(c) if isinstance(c, str) else c
+    expr = None
+    for key, value in mapping.items():
+        expr = F.when(col == key, F.lit(value)) if expr is None else expr.when(col == key, F.lit(value))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
 def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
     """Keep rows where every named column is non-NULL (NaN is a value, not NULL)."""
     cond = None
@@ -58,6 +78,13 @@ def in_window(df: DataFrame, ts: str, start, end, partition_date: str | None = N
     return out
 
 
+def in_range(df: DataFrame, c: str, lo, hi) -> DataFrame:
+    """Keep ``lo <= c <= hi`` (both ends closed); NULL never matches."""
+    lo_c = _ts_literal(lo) if isinstance(lo, (str, dt.datetime)) else F.lit(lo)
+    hi_c = _ts_literal(hi) if isinstance(hi, (str, dt.datetime)) else F.lit(hi)
+    return df.where(F.col(c).between(lo_c, hi_c))
+
+
 def union_tagged(frames: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
     """Bag union of frames with equal columns, each tagged with its key."""
     out = None
@@ -131,6 +158,29 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, value_c
                   .drop("_lookup_key", "_lookup_value"))
 
 
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Attach a dimension's columns by a shared key; the dimension is broadcast after a size check."""
+    return fact.join(bounded_broadcast(dim), key, how)
+
+
+def join_roles(fact: DataFrame, dim: DataFrame, dim_key: str,
+               roles: Mapping[str, tuple[str, Mapping[str, str]]]) -> DataFrame:
+    """Join one dimension several times, once per role, with inner joins.
+
+    ``roles`` maps a fact key column to (role prefix, {dimension column: output
+    name}). A fact row whose key is NULL or unknown in any role is dropped. The
+    dimension is checked and broadcast once and reused by every role.
+    """
+    shared = bounded_broadcast(dim)
+    out = fact
+    for fact_key, (prefix, columns) in roles.items():
+        key_alias = f"_{prefix}_{dim_key}"
+        side = shared.select(F.col(dim_key).alias(key_alias),
+                             *[F.col(src).alias(dst) for src, dst in columns.items()])
+        out = out.join(side, F.col(fact_key) == F.col(key_alias), "inner").drop(key_alias)
+    return out
+
+
 def top_k(df: DataFrame, keys: Sequence[str], k: int, rank_col: str = "rank",
           measure: str = "trip_count") -> DataFrame:
     """The ``k`` groups with the most rows, ranked 1 upward; ties by key ascending.

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tripkit.functions.columns import money, month_start, seconds_between, vendor_name
 from tripkit.operators import quality
 from tripkit.operators.sinks import replace_table
-from tripkit.operators.transforms import bounded_broadcast, require_not_null, union_tagged
+from tripkit.operators.transforms import (
+    join_dimension,
+    join_roles,
+    require_not_null,
+    union_tagged,
+)
 from tripkit.schemas import MONEY
 from tripkit.session import run_dir
 from tripkit.sources.tables import read_table
@@ -121,16 +126,13 @@ def trip_fact(trips: DataFrame, zones_dim: DataFrame, vendors_dim: DataFrame | N
     scan of the trips; pass ``vendors_dim`` to join a stored dimension instead.
     ``extra_zone_columns`` maps further pickup-zone columns to output names.
     """
-    dim = bounded_broadcast(zones_dim)
     extra = extra_zone_columns or {}
-    pu = dim.select(F.col("location_id").alias("_pu_id"), F.col("zone").alias("pickup_zone"),
-                    *[F.col(src).alias(dst) for src, dst in extra.items()])
-    do = dim.select(F.col("location_id").alias("_do_id"), F.col("zone").alias("dropoff_zone"))
-    joined = (trips
-              .join(pu, F.col("pu_location_id") == F.col("_pu_id"), "inner")
-              .join(do, F.col("do_location_id") == F.col("_do_id"), "inner"))
+    joined = join_roles(trips, zones_dim, "location_id", {
+        "pu_location_id": ("pu", {"zone": "pickup_zone", **extra}),
+        "do_location_id": ("do", {"zone": "dropoff_zone"}),
+    })
     if vendors_dim is not None:
-        joined = joined.join(bounded_broadcast(vendors_dim), "vendor_id", "inner")
+        joined = join_dimension(joined, vendors_dim, "vendor_id")
     else:
         joined = joined.withColumn("vendor_name", vendor_name("vendor_id"))
     joined = joined.withColumn("trip_duration",
