@@ -44,6 +44,33 @@ def test_latest_independent_of_arrival_order(spark, sf001, scratch):
     rows_equal(got, expected)
 
 
+def _split_yellow(spark, root, folder):
+    """Write the yellow rows as one file per pickup month, NULL pickups in their own file."""
+    raw = spark.read.parquet(f"{root}/yellow_trips.parquet")
+    month = F.coalesce(F.date_format("tpep_pickup_datetime", "yyyy-MM"), F.lit("none"))
+    raw.withColumn("_m", month).repartition(1, "_m").write.partitionBy("_m").parquet(folder)
+
+
+@pytest.mark.parametrize("job,query", [
+    (jobs.streaming_zone_revenue, sql.STREAMING_ZONE_REVENUE),
+    (jobs.windowed_zone_demand, sql.WINDOWED_ZONE_DEMAND),
+])
+def test_yellow_jobs_over_many_batches(spark, sf001, scratch, job, query):
+    _split_yellow(spark, sf001, f"{scratch}/yellow")
+    out = job(spark, sf001, f"{scratch}/ws", source=f"{scratch}/yellow", max_files_per_batch=4)
+    matches_sql(out, sf001, query)
+
+
+@pytest.mark.parametrize("job,query", [
+    (jobs.streaming_latest_trips, sql.STREAMING_LATEST_TRIPS),
+    (jobs.streaming_daily_report, sql.STREAMING_DAILY_REPORT),
+])
+def test_landing_jobs_over_many_batches(spark, sf001, scratch, job, query):
+    _split_landing(spark, sf001, f"{scratch}/landing", newest_first=True)
+    out = job(spark, sf001, f"{scratch}/ws", source=f"{scratch}/landing", max_files_per_batch=5)
+    matches_sql(out, sf001, query)
+
+
 def test_rerun_from_checkpoint_adds_nothing(spark, sf001, scratch):
     first = spark_rows(jobs.windowed_zone_demand(spark, sf001, scratch))
     again = spark_rows(jobs.windowed_zone_demand(spark, sf001, scratch))

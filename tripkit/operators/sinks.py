@@ -106,9 +106,14 @@ def _balanced(df: DataFrame, *partition_cols: str) -> DataFrame:
 
 def insert_partitions(spark: SparkSession, df: DataFrame, table: str, partition_col: str,
                       overwrite: bool) -> None:
-    """Append to, or dynamically overwrite, the partitions ``df`` has rows for."""
+    """Append to, or dynamically overwrite, the partitions ``df`` has rows for.
+
+    The settings go on the session that owns ``df``: inside a streaming
+    ``foreachBatch`` that is a clone of ``spark``, and the write follows its
+    settings, not the outer session's.
+    """
     ordered = df.select(*spark.table(table).columns)
-    with session_conf(spark, PARTITIONED_WRITE_CONF):
+    with session_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
         _balanced(ordered, partition_col).write.insertInto(table, overwrite=overwrite)
 
 

@@ -219,11 +219,12 @@ def approx_distinct_trips(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
     The sketch merges map-side, so memory per group is fixed however many
     deliveries a month holds. ``rsd`` is the target relative standard
-    deviation. The key is hashed as a JSON object so NULL parts stay distinct
-    from values and from each other.
+    deviation. Each key part is paired with a NULL flag before hashing, so
+    NULL parts stay distinct from values and from NULLs in other parts.
     """
     conformed = daily.conform_landing_types(spark, root).where(F.col("pickup_datetime").isNotNull())
-    key = F.to_json(F.struct(*[F.col(k).cast("string").alias(k) for k in TRIP_KEY]))
+    key = F.struct(*[F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(k)
+                     for k in TRIP_KEY])
     return (conformed.groupBy("taxi_type", month_start("pickup_datetime").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(key, rsd).alias("distinct_trips")))

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripkit.operators.sinks import ensure_partitioned, insert_partitions, materialize
+from tripkit.operators.sinks import (
+    ensure_partitioned,
+    existing_partitions,
+    insert_partitions,
+    materialize,
+)
 from tripkit.operators.transforms import union_tagged
 from tripkit.plans import daily
 from tripkit.plans import star_schema as ss
@@ -21,16 +26,27 @@ DAY = "pickup_date"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                name_glob: str | None = None, max_files: int | None = None,
+                recursive: bool = False) -> DataFrame:
     """Stream the Parquet files of ``folder`` with a fixed schema (never inferred per file)."""
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
 
 
+def _source(spark: SparkSession, root: str, table: str, schema: T.StructType,
+            source: str | None, max_files: int | None) -> DataFrame:
+    """The table's file in ``root``, or every Parquet file under ``source`` when given."""
+    if source:
+        return file_stream(spark, source, schema, "*.parquet", max_files, recursive=True)
+    return file_stream(spark, root, schema, f"{table}.parquet", max_files)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything that has arrived, in micro-batches, then stop."""
@@ -57,9 +73,13 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> DataFram
         DAY, F.to_date("pickup_datetime"))
     incoming = materialize(spark, incoming)
     days = [r[0] for r in incoming.select(DAY).distinct().collect()]
+    stored_days = existing_partitions(spark, table, DAY) & set(days)
+    if not stored_days:
+        insert_partitions(spark, incoming, table, DAY, overwrite=True)
+        return days
     stored = spark.table(table)
-    hit = F.col(DAY).isin([d for d in days if d is not None])
-    if None in days:
+    hit = F.col(DAY).isin([d for d in stored_days if d is not None])
+    if None in stored_days:
         hit = hit | F.col(DAY).isNull()
     merged = daily.latest_deliveries(stored.where(hit).unionByName(incoming))
     insert_partitions(spark, materialize(spark, merged), table, DAY, overwrite=True)
@@ -67,11 +87,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> DataFram
 
 
 def streaming_latest_trips(spark: SparkSession, root: str, workspace: str | None = None,
-                           source_glob: str = "landing_trips.parquet") -> DataFrame:
+                           source: str | None = None,
+                           max_files_per_batch: int | None = None) -> DataFrame:
     """Keep the newest delivery per trip key current as landing files arrive."""
     workspace = workspace or run_dir(spark, "streaming_latest_trips")
     table = ensure_partitioned(spark, f"{workspace}/latest_trips", _latest_schema(spark), DAY)
-    run_available(file_stream(spark, root, LANDING, source_glob),
+    run_available(_source(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
                   lambda df, _: upsert_latest(spark, df, table), f"{workspace}/checkpoint")
     return spark.table(table).select(*daily.CONFORMED_COLUMNS)
 
@@ -79,7 +100,8 @@ def streaming_latest_trips(spark: SparkSession, root: str, workspace: str | None
 # ------------------------------------------------------------ daily report from the stream
 
 def streaming_daily_report(spark: SparkSession, root: str, workspace: str | None = None,
-                           source_glob: str = "landing_trips.parquet") -> DataFrame:
+                           source: str | None = None,
+                           max_files_per_batch: int | None = None) -> DataFrame:
     """Daily report over the newest deliveries, for every pickup day.
 
     Each batch updates the newest-delivery table, then recomputes the report
@@ -103,7 +125,8 @@ def streaming_daily_report(spark: SparkSession, root: str, workspace: str | None
         rows = daily.daily_report(fresh, payments)
         insert_partitions(spark, materialize(spark, rows), report, "trip_date", overwrite=True)
 
-    run_available(file_stream(spark, root, LANDING, source_glob), handle, f"{workspace}/checkpoint")
+    run_available(_source(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
+                  handle, f"{workspace}/checkpoint")
     return spark.table(report).select(*daily.REPORT_COLUMNS)
 
 
@@ -121,7 +144,8 @@ def _partial_table(spark: SparkSession, location: str, partial_schema: T.StructT
 
 
 def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None = None,
-                           source_glob: str = "yellow_trips.parquet") -> DataFrame:
+                           source: str | None = None,
+                           max_files_per_batch: int | None = None) -> DataFrame:
     """Monthly zone revenue for yellow trips, kept current as raw files arrive.
 
     Each batch is staged, joined to the static zone table and aggregated; the
@@ -138,7 +162,7 @@ def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None
 
     table = _partial_table(spark, f"{workspace}/partials",
                            partials(spark.createDataFrame([], YELLOW_RAW)).schema)
-    run_available(file_stream(spark, root, YELLOW_RAW, source_glob),
+    run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
     keys = ["revenue_month", "service_type", "pu_location_id", "pickup_zone"]
@@ -148,7 +172,8 @@ def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None
 
 
 def windowed_zone_demand(spark: SparkSession, root: str, workspace: str | None = None,
-                         source_glob: str = "yellow_trips.parquet", minutes: int = 15) -> DataFrame:
+                         source: str | None = None, max_files_per_batch: int | None = None,
+                         minutes: int = 15) -> DataFrame:
     """Pickups per zone in tumbling windows of pickup time, aligned to the hour.
 
     Nothing is dropped for arriving late: per-batch counts are stored and
@@ -164,7 +189,7 @@ def windowed_zone_demand(spark: SparkSession, root: str, workspace: str | None =
 
     table = _partial_table(spark, f"{workspace}/partials",
                            partials(spark.createDataFrame([], YELLOW_RAW)).schema)
-    run_available(file_stream(spark, root, YELLOW_RAW, source_glob),
+    run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
     return (spark.table(table).groupBy("window_start", "window_end", "PULocationID")
