@@ -295,9 +295,14 @@ def land_raw(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
 # ------------------------------------------------------------------------ loaders
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
-               properties: dict[str, str] | None = None) -> None:
-    """Recreate ``table`` and insert all rows, each task sending batches of ``batch_size``."""
+               properties: dict[str, str] | None = None, max_connections: int = 16) -> None:
+    """Recreate ``table`` and insert all rows, each task sending batches of ``batch_size``.
+
+    At most ``max_connections`` tasks write at once, so a large cluster does
+    not open more connections than the database accepts.
+    """
     (df.write.mode("overwrite").option("batchsize", str(batch_size))
+       .option("numPartitions", str(max_connections))
        .jdbc(url, table, properties=properties or {}))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.functions.columns import month_start
+from tripkit.functions.columns import month_start, row_fingerprint
 from tripkit.operators import quality
 from tripkit.operators.sinks import materialize, replace_table
 from tripkit.operators.transforms import bounded_broadcast, in_window
@@ -137,7 +137,10 @@ def validation_counts(raw: DataFrame, zones: DataFrame, service: str, pickup: st
     entries = [F.struct(F.lit(r).alias("rule"), F.count_if(conds[r]).alias("failing_rows"))
                for r in RULES]
     per_rule = flagged.agg(F.array(*entries).alias("_e")).select(F.inline("_e"))
-    repeats = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Copies are found by grouping on the 128-bit row fingerprint, so the
+    # shuffle carries a digest per row instead of the whole row.
+    repeats = (raw.groupBy(row_fingerprint(*raw.columns).alias("_fp"))
+               .agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failing_rows"))
                .select(F.lit("repeated_row").alias("rule"), "failing_rows"))
     return per_rule.unionByName(repeats).select(
@@ -208,10 +211,19 @@ def landing_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_trip_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Every trip key held by two or more landed rows, with copies and deliveries."""
+    """Every trip key held by two or more landed rows, with copies and deliveries.
+
+    Two groupings instead of a distinct aggregate: first per key and delivery
+    (partial aggregates collapse copies on each task), then per key, so no
+    row is duplicated to evaluate the distinct count.
+    """
     conformed = daily.conform_landing_types(spark, root)
-    return quality.repeated_keys(conformed, TRIP_KEY,
-                                 [F.count_distinct("extracted_at").alias("deliveries")])
+    per_delivery = conformed.groupBy(*TRIP_KEY, "extracted_at").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (per_delivery.groupBy(*TRIP_KEY)
+            .agg(F.sum("_n").cast("bigint").alias("copies"),
+                 F.count(F.lit(1)).alias("deliveries"))
+            .where(F.col("copies") > 1))
 
 
 def approx_distinct_trips(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
