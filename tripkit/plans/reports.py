@@ -321,7 +321,7 @@ def table_summary(spark: SparkSession, root: str, tables=tuple(DECLARED)) -> Dat
     counts = None
     meta = []
     for name in tables:
-        df = read_table(spark, root, name)
+        df = read_table(spark, root, name, declared=False)
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripkit.schemas import DECLARED
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
+    """Scan ``<root>/<name>.parquet``; filters and projections reach the scan.
+
+    Tables with a declared layout are read with it, so no file footers are
+    opened to infer a schema when the plan is built (on many files that
+    listing-time work grows with the table). ``declared=False`` reads the
+    stored schema instead.
+    """
+    schema = DECLARED.get(name) if declared else None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
