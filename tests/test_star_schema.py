@@ -92,3 +92,19 @@ def test_staging_rerun_replaces(spark, sf001, scratch):
     second = ss.stg_yellow_trips(spark, sf001, target).count()
     assert first == second == spark.read.parquet(f"{sf001}/yellow_trips.parquet").where(
         F.col("VendorID").isNotNull()).count()
+
+
+def test_reporting_view_reflects_new_inputs(spark, sf001, sf01, scratch):
+    for t in ["yellow_trips", "green_trips", "taxi_zones"]:
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{scratch}/{t}.parquet")
+    view = ss.monthly_revenue_per_location(spark, scratch)
+    matches_sql(view, sf001, sql.MONTHLY_ZONE_REVENUE)
+    spark.read.parquet(f"{sf01}/yellow_trips.parquet").write.mode("overwrite").parquet(
+        f"{scratch}/yellow_trips.parquet")
+    trips = spark.table(ss.REPORT_VIEW).agg(F.sum("total_monthly_trips")).first()[0]
+    expected = ss.zone_revenue_by_month(ss.trip_fact(
+        ss.union_trips(ss.stage_yellow(spark.read.parquet(f"{sf01}/yellow_trips.parquet")),
+                       ss.stage_green(spark.read.parquet(f"{sf001}/green_trips.parquet"))),
+        ss.zone_dimension(spark.read.parquet(f"{sf001}/taxi_zones.parquet")))).agg(
+        F.sum("total_monthly_trips")).first()[0]
+    assert trips == expected

@@ -209,14 +209,49 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 REPORT_VIEW = "monthly_revenue_per_location"
 
+# The reporting view as Spark SQL text over the source files. A view stored as
+# text is parsed and resolved again on every read, so it lists the files
+# anew and always reflects the current inputs; a view built from a DataFrame
+# would keep the file listing of the moment it was defined. It computes the
+# same rows as ``zone_revenue_by_month(trip_fact(...))``.
+_STAGED_SQL = """
+    SELECT pickup_datetime, CAST(PULocationID AS BIGINT) AS pu_location_id,
+           CAST(DOLocationID AS BIGINT) AS do_location_id,
+           CAST(total_amount AS DECIMAL(38,9)) AS total_amount, '{service}' AS service_type
+    FROM (SELECT {prefix}_pickup_datetime AS pickup_datetime, PULocationID, DOLocationID,
+                 total_amount, VendorID FROM parquet.`{path}`)
+    WHERE VendorID IS NOT NULL"""
+
+REPORT_VIEW_SQL = """
+    SELECT trunc(to_date(t.pickup_datetime), 'MM') AS revenue_month, t.service_type,
+           t.pu_location_id, pz.Zone AS pickup_zone,
+           CAST(sum(t.total_amount) AS DECIMAL(38,9)) AS revenue_monthly_total_amount,
+           count(1) AS total_monthly_trips
+    FROM ({yellow} UNION ALL {green}) t
+    JOIN parquet.`{zones}` pz ON t.pu_location_id = pz.LocationID
+    JOIN parquet.`{zones}` dz ON t.do_location_id = dz.LocationID
+    GROUP BY 1, 2, 3, 4"""
+
+
+def define_report_view(spark: SparkSession, yellow_path: str, green_path: str,
+                       zones_path: str, name: str = REPORT_VIEW) -> DataFrame:
+    """Create (or replace) the reporting view over raw trip and zone files."""
+    sql = REPORT_VIEW_SQL.format(
+        yellow=_STAGED_SQL.format(service="yellow", prefix="tpep", path=yellow_path),
+        green=_STAGED_SQL.format(service="green", prefix="lpep", path=green_path),
+        zones=zones_path)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    return spark.table(name)
+
 
 def monthly_revenue_per_location(spark: SparkSession, root: str) -> DataFrame:
     """The monthly zone revenue under its reporting name, as a view: no rows stored.
 
-    The view holds the query, so every read recomputes it from the current fact.
+    Every read recomputes the report from the files as they are then.
     """
-    monthly_zone_revenue(spark, root).createOrReplaceTempView(REPORT_VIEW)
-    return spark.table(REPORT_VIEW)
+    base = root.rstrip("/")
+    return define_report_view(spark, f"{base}/yellow_trips.parquet",
+                              f"{base}/green_trips.parquet", f"{base}/taxi_zones.parquet")
 
 
 def star_schema_build(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
@@ -245,5 +280,6 @@ def star_schema_build(spark: SparkSession, root: str, workspace: str | None = No
     replace_table(quality.union_checks([quality.run_checks(yellow, "stg_yellow_trips", check),
                                         quality.run_checks(green, "stg_green_trips", check)]),
                   paths["test_results"])
-    zone_revenue_by_month(fact).createOrReplaceTempView(REPORT_VIEW)
-    return spark.table(REPORT_VIEW)
+    return define_report_view(spark, f"{root.rstrip('/')}/yellow_trips.parquet",
+                              f"{root.rstrip('/')}/green_trips.parquet",
+                              f"{root.rstrip('/')}/taxi_zones.parquet")
