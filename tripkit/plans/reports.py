@@ -131,20 +131,23 @@ def rule_conditions(pickup: str, dropoff: str) -> dict[str, Column]:
 
 def validation_counts(raw: DataFrame, zones: DataFrame, service: str, pickup: str,
                       dropoff: str) -> DataFrame:
-    """Failing rows per rule, zeros included, in one pass plus one grouping for repeats."""
+    """Failing rows per rule, zeros included, from one scan of the raw table.
+
+    Rows are grouped by their 128-bit fingerprint (equal rows break the same
+    rules), so one partial aggregation yields both the rule counts and the
+    copies beyond the first of every repeated row; the shuffle carries a digest
+    and a few counts per distinct row instead of whole rows.
+    """
     conds = rule_conditions(pickup, dropoff)
-    flagged = _with_zone_flags(raw, zones)
-    entries = [F.struct(F.lit(r).alias("rule"), F.count_if(conds[r]).alias("failing_rows"))
-               for r in RULES]
-    per_rule = flagged.agg(F.array(*entries).alias("_e")).select(F.inline("_e"))
-    # Copies are found by grouping on the 128-bit row fingerprint, so the
-    # shuffle carries a digest per row instead of the whole row.
-    repeats = (raw.groupBy(row_fingerprint(*raw.columns).alias("_fp"))
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failing_rows"))
-               .select(F.lit("repeated_row").alias("rule"), "failing_rows"))
-    return per_rule.unionByName(repeats).select(
-        F.lit(service).alias("service_type"), "rule", F.col("failing_rows").cast("bigint"))
+    flagged = _with_zone_flags(raw, zones).select(
+        row_fingerprint(*raw.columns).alias("_fp"), *[conds[r].alias(r) for r in RULES])
+    per_row = flagged.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"),
+                                         *[F.count_if(r).alias(r) for r in RULES])
+    totals = per_row.agg(*[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in RULES],
+                         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
+    entries = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failing_rows"))
+               for r in RULES + ["repeated_row"]]
+    return totals.select(F.lit(service).alias("service_type"), F.inline(F.array(*entries)))
 
 
 def trip_validation_counts(spark: SparkSession, root: str) -> DataFrame:
