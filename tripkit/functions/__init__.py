@@ -1,14 +1,29 @@
-"""Column expressions: every function returns a Spark ``Column`` evaluated in the JVM."""
+"""Column expressions evaluated in the JVM, plus the column-name rule for snake case."""
 
 from tripkit.functions.columns import (
     first_non_null_column,
-    month_start,
     money,
+    month_start,
     parse_timestamp,
     round_half_even_int,
     row_fingerprint,
     seconds_between,
     snake_case,
+    source_file_name,
     timestamp_text,
     vendor_name,
 )
+
+__all__ = [
+    "first_non_null_column",
+    "money",
+    "month_start",
+    "parse_timestamp",
+    "round_half_even_int",
+    "row_fingerprint",
+    "seconds_between",
+    "snake_case",
+    "source_file_name",
+    "timestamp_text",
+    "vendor_name",
+]

@@ -21,7 +21,8 @@ from tripkit.operators.sinks import (
     replace_table,
     write_jdbc,
 )
-from tripkit.operators.transforms import in_window, union_drifting
+from tripkit.operators.transforms import union_drifting
+from tripkit.plans.landing import stringify_temporals, to_snake_case
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
 from tripkit.sources.tables import read_table
@@ -213,7 +214,6 @@ def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str) -> int
     columns stored as text, and files of drifting schemas are aligned by name.
     Returns the number of rows appended.
     """
-    from tripkit.plans.landing import stringify_temporals, to_snake_case
     chosen = plan.where(F.col("status") == "loaded").select(
         "uri", "file_format", "taxi_type", "extracted_at").collect()
     if not chosen:
