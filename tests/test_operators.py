@@ -129,6 +129,25 @@ def test_fingerprint_append_tells_nulls_apart(spark, scratch):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_fingerprint_append_never_shuffles_stored_side(spark, scratch):
+    from tripkit.plans.landing import with_fingerprint
+    rows = with_fingerprint(spark.range(50).selectExpr("id", "id % 7 AS k"))
+    target = f"{scratch}/b"
+    sinks.append_new(spark, rows, target, buckets=4)
+    table = sinks.table_name_for(target)
+    stored = spark.table(table).select("row_fingerprint")
+    # Plan as for a stored table too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows.join(stored, "row_fingerprint", "left_anti")._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Bucketed: true" in plan
+
+
 def test_create_view_reflects_query(spark):
     view = sinks.create_view(spark.range(3), "three_rows")
     assert view.count() == 3 and spark.table("three_rows").count() == 3

@@ -258,19 +258,36 @@ def delete_insert(spark: SparkSession, incoming: DataFrame, target_path: str,
     rewrite_table(spark, kept.unionByName(incoming.select(*target.columns)), target_path)
 
 
-def append_new(spark: SparkSession, incoming: DataFrame, target_path: str,
-               fingerprint_col: str = "row_fingerprint") -> int:
+def ensure_bucketed(spark: SparkSession, location: str, schema: T.StructType, bucket_col: str,
+                    buckets: int, name: str | None = None) -> str:
+    """Create the external table over ``location``, bucketed by ``bucket_col``, if absent."""
+    name = name or table_name_for(location)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                  f"CLUSTERED BY (`{bucket_col}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return name
+
+
+def append_new(spark: SparkSession, incoming: DataFrame, target: str,
+               fingerprint_col: str = "row_fingerprint", buckets: int | None = None) -> int:
     """Append only rows whose fingerprint is neither stored nor earlier in the batch.
 
-    ``incoming`` carries its fingerprint column. Returns the rows appended.
+    ``incoming`` carries its fingerprint column. The target is a table stored
+    at the path ``target``, bucketed by fingerprint into ``buckets`` (default:
+    the session's shuffle partitions, fixed when the table is created). The
+    stored side of the anti join is then already partitioned by fingerprint:
+    each load shuffles only its own batch, never the stored fingerprints.
+    Returns the rows appended.
     """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = ensure_bucketed(spark, target, incoming.schema, fingerprint_col, n)
     batch = incoming.dropDuplicates([fingerprint_col])
-    if _path_exists(spark, target_path):
-        stored = spark.read.parquet(target_path).select(fingerprint_col)
-        batch = batch.join(stored, fingerprint_col, "left_anti").select(*incoming.columns)
-    batch = materialize(spark, batch)
-    added = batch.count()
-    append(batch, target_path)
+    stored = spark.table(table).select(fingerprint_col)
+    fresh = materialize(spark, batch.join(stored, fingerprint_col, "left_anti")
+                        .select(*incoming.columns))
+    added = fresh.count()
+    fresh.write.insertInto(table)
     return added
 
 
