@@ -93,6 +93,54 @@ def test_replace_window_hand_rows(spark, scratch):
     assert not os.path.exists(f"{scratch}/t/pickup_date=2022-01-02")
 
 
+def _store(spark, df, path, keyed):
+    if keyed:
+        sinks.create_keyed(spark, df, path, ["k"], 3)
+    else:
+        sinks.replace_table(df, path)
+
+
+def _read(spark, path, keyed):
+    return sinks.read_keyed(spark, path) if keyed else spark.read.parquet(path)
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_keyed_rewrites(spark, scratch, keyed):
+    target = f"{scratch}/m"
+    _store(spark, spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string"),
+           target, keyed)
+    incoming = spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], "k long, v string")
+    for _ in range(2):
+        sinks.merge(spark, incoming, target, ["k"])
+        got = sorted((tuple(r) for r in _read(spark, target, keyed).collect()), key=repr)
+        assert got == sorted([(1, "a"), (2, "x"), (3, "y"), (None, "z")], key=repr)
+    di = f"{scratch}/d"
+    _store(spark, spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k long, v string"),
+           di, keyed)
+    batch = spark.createDataFrame([(2, "x"), (2, "y")], "k long, v string")
+    for _ in range(2):
+        sinks.delete_insert(spark, batch, di, ["k"])
+        assert sorted(tuple(r) for r in _read(spark, di, keyed).collect()) == [
+            (1, "a"), (2, "x"), (2, "y")]
+
+
+def test_keyed_merge_leaves_other_buckets_alone(spark, scratch):
+    target = f"{scratch}/k"
+    sinks.create_keyed(spark, spark.range(200).selectExpr("id AS k", "'old' AS v"), target, ["k"], 8)
+
+    def files():
+        return {d: sorted(f for f in os.listdir(f"{target}/{d}") if f.endswith(".parquet"))
+                for d in os.listdir(target) if d.startswith(sinks.KEY_BUCKET)}
+
+    before = files()
+    sinks.merge(spark, spark.createDataFrame([(5, "new")], "k long, v string"), target, ["k"])
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1
+    assert sinks.read_keyed(spark, target).where("v = 'new'").count() == 1
+    assert sinks.read_keyed(spark, target).count() == 200
+
+
 def test_merge_and_delete_insert(spark, scratch):
     target = f"{scratch}/m"
     sinks.replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), target)

@@ -231,30 +231,98 @@ class DuplicateKeyError(ValueError):
     """Incoming rows repeat a key that a merge must match to one row."""
 
 
+# Column of a key-bucketed table: a hash bucket of the row's key, used as the
+# partition folder so a keyed rewrite touches only the buckets it needs.
+KEY_BUCKET = "_key_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Store ``df`` at ``path`` partitioned by a hash bucket of ``keys`` (full refresh)."""
+    replace_table(df.withColumn(KEY_BUCKET, key_bucket(keys, buckets)), path, [KEY_BUCKET])
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a key-bucketed table, without its bucket column."""
+    return spark.read.parquet(path).drop(KEY_BUCKET)
+
+
+def _rewrite_keyed(spark: SparkSession, incoming: DataFrame, target_path: str,
+                   keys: Sequence[str], keep_unmatched) -> None:
+    """Rewrite only the key buckets ``incoming`` falls into.
+
+    ``keep_unmatched(stored, incoming_keys)`` returns the stored rows that
+    survive. The bucket count is read from the stored layout.
+    """
+    stored_all = spark.read.parquet(target_path)
+    n = _bucket_count(spark, target_path)
+    arriving = incoming.withColumn(KEY_BUCKET, key_bucket(keys, n))
+    touched = [r[0] for r in arriving.select(KEY_BUCKET).distinct().collect()]
+    stored = stored_all.where(F.col(KEY_BUCKET).isin(touched))
+    kept = keep_unmatched(stored, arriving.select(*keys))
+    new_rows = materialize(spark, kept.unionByName(arriving.select(*stored_all.columns)))
+    with session_conf(new_rows.sparkSession, PARTITIONED_WRITE_CONF):
+        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(KEY_BUCKET).parquet(target_path))
+
+
+_BUCKET_FILE = "_key_buckets"
+
+
+def create_keyed(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
+                 buckets: int) -> None:
+    """Create a key-bucketed table; the bucket count is recorded beside the data."""
+    write_keyed(df, path, keys, buckets)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").json(
+        f"{path.rstrip('/')}/{_BUCKET_FILE}")
+
+
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    return spark.read.json(f"{path.rstrip('/')}/{_BUCKET_FILE}").first()["buckets"]
+
+
 def merge(spark: SparkSession, incoming: DataFrame, target_path: str, keys: Sequence[str]) -> None:
     """Upsert by key: matching stored rows are replaced, new keys inserted.
 
     Keys match with NULL equal to NULL. An incoming key held twice is
-    rejected before anything is written.
+    rejected before anything is written. A key-bucketed target (made by
+    :func:`create_keyed`) is rewritten only in the buckets the incoming keys
+    fall into; a plain target is rewritten whole.
     """
     dupes = incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dupes:
         raise DuplicateKeyError(f"incoming rows repeat key {dupes[0].asDict()}")
-    target = spark.read.parquet(target_path)
-    incoming_keys = incoming.select(*keys)
-    kept = target.join(incoming_keys, _null_safe_on(target, incoming_keys, keys), "left_anti")
-    rewrite_table(spark, kept.unionByName(incoming.select(*target.columns)), target_path)
+
+    def unmatched(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
+        return stored.join(incoming_keys, _null_safe_on(stored, incoming_keys, keys), "left_anti")
+
+    _rewrite(spark, incoming, target_path, keys, unmatched)
 
 
 def delete_insert(spark: SparkSession, incoming: DataFrame, target_path: str,
                   keys: Sequence[str]) -> None:
     """Delete every stored row whose key arrives, then insert all incoming rows.
 
-    Keys may repeat on both sides; NULL matches NULL.
+    Keys may repeat on both sides; NULL matches NULL. Key-bucketed targets are
+    rewritten only in the buckets touched, as in :func:`merge`.
     """
+    def unmatched(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
+        distinct_keys = incoming_keys.distinct()
+        return stored.join(distinct_keys, _null_safe_on(stored, distinct_keys, keys), "left_anti")
+
+    _rewrite(spark, incoming, target_path, keys, unmatched)
+
+
+def _rewrite(spark: SparkSession, incoming: DataFrame, target_path: str, keys: Sequence[str],
+             keep_unmatched) -> None:
+    if _path_exists(spark, f"{target_path.rstrip('/')}/{_BUCKET_FILE}"):
+        _rewrite_keyed(spark, incoming, target_path, keys, keep_unmatched)
+        return
     target = spark.read.parquet(target_path)
-    incoming_keys = incoming.select(*keys).distinct()
-    kept = target.join(incoming_keys, _null_safe_on(target, incoming_keys, keys), "left_anti")
+    kept = keep_unmatched(target, incoming.select(*keys))
     rewrite_table(spark, kept.unionByName(incoming.select(*target.columns)), target_path)
 
 
