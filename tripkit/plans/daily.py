@@ -344,7 +344,7 @@ def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
         (F.col(REPORT_PARTITION) >= F.lit(day_start.date()))
         & (F.col(REPORT_PARTITION) < F.lit(day_end.date()))).select(*REPORT_COLUMNS)
     checks = quality.union_checks([staging_checks(staged), report_checks(stored_report)])
-    window_label = f"{day_start.isoformat()}/{day_end.isoformat()}"
+    window_label = f"{day_start.date().isoformat()}_{day_end.date().isoformat()}"
     checks_table = ensure_partitioned(
         spark, f"{workspace}/check_results",
         checks.withColumn("run_window", F.lit(window_label)).schema, "run_window")
