@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import os
 import tempfile
 import uuid
 
@@ -22,13 +23,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def _local_cores(master: str) -> int | None:
+    """Thread count of a ``local[N]`` / ``local[*]`` master, else None."""
+    if not master.startswith("local"):
+        return None
+    inner = master[master.find("[") + 1:master.find("]")] if "[" in master else "1"
+    inner = inner.split(",")[0]
+    return (os.cpu_count() or 1) if inner == "*" else int(inner)
+
+
 def build_session(master: str = "local[*]", app: str = "tripkit",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or get) a session with the recommended settings."""
+    """Create (or get) a session with the recommended settings.
+
+    On a local master, folder listing of partitioned tables uses one task per
+    core rather than one per folder; day-partitioned tables have hundreds of
+    folders and each task costs more than listing a folder locally.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    cores = _local_cores(master)
+    if cores:
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                                 str(cores))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
