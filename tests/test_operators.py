@@ -199,3 +199,19 @@ def test_fingerprint_append_never_shuffles_stored_side(spark, scratch):
 def test_create_view_reflects_query(spark):
     view = sinks.create_view(spark.range(3), "three_rows")
     assert view.count() == 3 and spark.table("three_rows").count() == 3
+
+
+def test_broadcast_only_within_the_row_limit(spark):
+    fact = spark.range(100).selectExpr("id", "id % 5 AS code")
+    dim = spark.range(5).selectExpr("id AS code", "concat('name', id) AS name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = fact.join(transforms.bounded_broadcast(dim, row_limit=10), "code")
+        large = fact.join(transforms.bounded_broadcast(dim, row_limit=4), "code")
+        small_plan = small._jdf.queryExecution().sparkPlan().toString()
+        large_plan = large._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan
+    assert small.count() == large.count() == 100
