@@ -51,7 +51,7 @@ STAGED_COLUMNS = [c for c in CONFORMED_COLUMNS if c not in ("ehail_fee", "trip_t
 _TIEBREAK = ["_source_url", "taxi_type", "dropoff_datetime", "passenger_count", "trip_distance",
              "ratecode_id", "store_and_fwd_flag", "payment_type", "fare_amount", "extra",
              "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
-             "congestion_surcharge"]
+             "congestion_surcharge", "ehail_fee", "trip_type"]
 
 
 def _typed_landing(landing: DataFrame, extracted_at: Column) -> DataFrame:

@@ -30,7 +30,7 @@ _ORDER = """extracted_at DESC NULLS LAST, _source_url NULLS FIRST, taxi_type NUL
     ratecode_id NULLS FIRST, store_and_fwd_flag NULLS FIRST, payment_type NULLS FIRST,
     fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
     tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
-    congestion_surcharge NULLS FIRST"""
+    congestion_surcharge NULLS FIRST, ehail_fee NULLS FIRST, trip_type NULLS FIRST"""
 
 LATEST_TRIP_DELIVERIES = f"""
     SELECT * EXCLUDE (rn) FROM (
