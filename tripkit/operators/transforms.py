@@ -50,6 +50,16 @@ def decode(c: Column | str, mapping: Mapping, default) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns by name, cast to its types; absent columns are NULL.
+
+    Text that does not parse as the target type becomes NULL rather than failing.
+    """
+    present = set(df.columns)
+    return df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
     """Keep rows where every named column is non-NULL (NaN is a value, not NULL)."""
     cond = None

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.operators.sinks import (
     clear_partitions,
@@ -21,7 +22,7 @@ from tripkit.operators.sinks import (
     replace_table,
     write_jdbc,
 )
-from tripkit.operators.transforms import union_drifting
+from tripkit.operators.transforms import bounded_broadcast, conform_to, union_drifting
 from tripkit.plans.landing import stringify_temporals, to_snake_case
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
@@ -205,36 +206,46 @@ def ingest_trips(spark: SparkSession, root: str, services: Sequence[str] = ("yel
         "extracted_at", F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S.%f")))
 
 
-def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str) -> int:
+def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str,
+                 landing_schema: T.StructType | None = None) -> int:
     """Read every ``loaded`` file of a fetch plan and append its rows to the landing table.
 
-    Files are grouped by format and read with one native scan per format;
-    each row is tagged with its source file, its service and the run's
-    extraction time, columns are renamed to snake case and time-like
-    columns stored as text, and files of drifting schemas are aligned by name.
-    Returns the number of rows appended.
+    Files are grouped by format and read with one native scan per format
+    (``parquet``, or headed CSV for ``csv`` and ``csv_gz``). Each row is tagged
+    with the file it came from (``_source_url``: the plan's ``uri``), its
+    service and the run's extraction time; columns are renamed to snake case,
+    time-like columns stored as text, and files of drifting schemas aligned by
+    name. A plan may carry ``read_from``, the location the fetched copy was
+    staged at; it is read instead of ``uri``. With ``landing_schema`` the
+    rows are cast to that layout by name before they are appended. Returns
+    the rows appended.
     """
+    has_copy = "read_from" in plan.columns
     chosen = plan.where(F.col("status") == "loaded").select(
-        "uri", "file_format", "taxi_type", "extracted_at").collect()
+        "uri", F.col("read_from") if has_copy else F.col("uri").alias("read_from"),
+        "file_format", "taxi_type", "extracted_at").collect()
     if not chosen:
         return 0
     by_format: dict[str, list] = {}
     for row in chosen:
-        by_format.setdefault(row.file_format, []).append(row)
+        by_format.setdefault("parquet" if row.file_format == "parquet" else "csv", []).append(row)
     frames = []
     for fmt, rows in by_format.items():
-        uris = [r.uri for r in rows]
+        paths = [r.read_from for r in rows]
         if fmt == "parquet":
-            df = spark.read.option("mergeSchema", "true").parquet(*uris)
+            df = spark.read.option("mergeSchema", "true").parquet(*paths)
         else:
-            df = spark.read.csv(uris, header=True, inferSchema=True)
+            df = spark.read.csv(paths, header=True, inferSchema=True)
         tags = spark.createDataFrame(
-            [(_qualified(spark, r.uri), r.uri, r.taxi_type, r.extracted_at) for r in rows],
+            [(_qualified(spark, r.read_from), r.uri, r.taxi_type, r.extracted_at) for r in rows],
             "_path string, _source_url string, taxi_type string, extracted_at string")
         df = to_snake_case(df).withColumn("_path", F.col("_metadata.file_path"))
-        df = df.join(F.broadcast(tags), "_path", "inner").drop("_path")
+        df = df.join(bounded_broadcast(tags), "_path", "inner").drop("_path")
         frames.append(stringify_temporals(df))
-    landed = materialize(spark, union_drifting(frames))
+    landed = union_drifting(frames)
+    if landing_schema is not None:
+        landed = conform_to(landed, landing_schema)
+    landed = materialize(spark, landed)
     landed.write.mode("append").parquet(landing_path)
     return landed.count()
 
