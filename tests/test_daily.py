@@ -106,3 +106,18 @@ def test_daily_run_converges(spark, sf001, scratch):
 def test_window_plan_limits_before_shuffle(spark, sf001):
     plan = daily.latest_trip_deliveries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_conform_odd_values(spark):
+    # Made-up landing values for the test: other separators, bad text, halves, overflow.
+    rows = _landing([
+        ("yellow", 1, "2022-03-01T10:00:00", 1, 2.5, 1.0, 1.0, 0.0, 1.0, "2022-04-01T00:00:00"),
+        ("yellow", 1, "not a time", 1, 3.5, 1.0, 1.0, 0.0, 1.0, "2022-04-01T00:00:00"),
+        ("green", 3_000_000_000, "2022-03-02 10:00:00.5", 1, 1e12, float("nan"), 1.0, 0.0, 1.0,
+         "2022-04-01T00:00:00"),
+    ])
+    got = daily.conform_landing(spark.createDataFrame(rows, LANDING)).collect()
+    assert got[0].pickup_datetime == dt.datetime(2022, 3, 1, 10) and got[0].passenger_count == 2
+    assert got[1].pickup_datetime is None and got[1].passenger_count == 4
+    assert got[2].vendor_id is None and got[2].passenger_count is None
+    assert got[2].pickup_datetime == dt.datetime(2022, 3, 2, 10, 0, 0, 500000)

@@ -11,6 +11,7 @@ from tripkit.functions.columns import (
     snake_case,
     source_file_name,
     timestamp_text,
+    to_int,
     vendor_name,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "snake_case",
     "source_file_name",
     "timestamp_text",
+    "to_int",
     "vendor_name",
 ]

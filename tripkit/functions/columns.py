@@ -44,13 +44,25 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """Exact decimal(38,9) money: the double value rounded to nine places."""
-    return _col(c).cast(MONEY)
+    """Exact decimal(38,9) money: the double value rounded to nine places.
+
+    NaN, infinities and values beyond the decimal's range become NULL instead
+    of failing the job.
+    """
+    return _col(c).try_cast(MONEY)
 
 
 def round_half_even_int(c: Column | str) -> Column:
-    """Whole-number doubles such as ``2.0`` to int, rounding halves to even."""
-    return F.bround(_col(c), 0).cast("int")
+    """Whole-number doubles such as ``2.0`` to int, rounding halves to even.
+
+    Values outside the int range become NULL instead of failing the job.
+    """
+    return F.bround(_col(c), 0).try_cast("int")
+
+
+def to_int(c: Column | str) -> Column:
+    """Integer codes to int; values outside the int range become NULL."""
+    return _col(c).try_cast("int")
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.functions.columns import parse_timestamp, round_half_even_int
+from tripkit.functions.columns import parse_timestamp, round_half_even_int, to_int
 from tripkit.operators import quality
 from tripkit.operators.sinks import (
     clear_partitions,
@@ -56,7 +56,7 @@ _TIEBREAK = ["_source_url", "taxi_type", "dropoff_datetime", "passenger_count",
 
 def _typed_landing(landing: DataFrame, extracted_at: Column) -> DataFrame:
     cols = {
-        "vendor_id": F.col("vendor_id").cast("int"),
+        "vendor_id": to_int("vendor_id"),
         "pickup_datetime": F.coalesce(parse_timestamp("tpep_pickup_datetime"),
                                       parse_timestamp("lpep_pickup_datetime")),
         "dropoff_datetime": F.coalesce(parse_timestamp("tpep_dropoff_datetime"),
@@ -65,9 +65,9 @@ def _typed_landing(landing: DataFrame, extracted_at: Column) -> DataFrame:
         "trip_distance": F.col("trip_distance").cast("double"),
         "ratecode_id": round_half_even_int("ratecode_id"),
         "store_and_fwd_flag": F.col("store_and_fwd_flag").cast("string"),
-        "pu_location_id": F.col("pu_location_id").cast("int"),
-        "do_location_id": F.col("do_location_id").cast("int"),
-        "payment_type": F.col("payment_type").cast("int"),
+        "pu_location_id": to_int("pu_location_id"),
+        "do_location_id": to_int("do_location_id"),
+        "payment_type": to_int("payment_type"),
         **{c: F.col(c).cast("double") for c in MONEY_DOUBLES},
         "ehail_fee": F.col("ehail_fee").cast("double"),
         "trip_type": round_half_even_int("trip_type"),
@@ -101,7 +101,7 @@ def stage_window(landing: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
 def exact_sum(c: Column | str) -> Column:
     """Sum of a double column, added exactly as decimal(38,9) and returned as a double."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(38,9)")).cast("double")
+    return F.sum(col.try_cast("decimal(38,9)")).cast("double")
 
 
 def exact_avg(c: Column | str) -> Column:

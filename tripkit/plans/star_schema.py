@@ -48,7 +48,7 @@ def _stage(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee) -> D
         "trip_distance": F.col("trip_distance").cast("double"),
         "trip_type": trip_type.cast("bigint"),
         **{c: money(c) for c in _SHARED_MONEY},
-        "ehail_fee": ehail_fee.cast(MONEY),
+        "ehail_fee": money(ehail_fee),
         "improvement_surcharge": money("improvement_surcharge"),
         "total_amount": money("total_amount"),
         "payment_type": F.col("payment_type").cast("bigint"),
