@@ -330,8 +330,7 @@ def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
     replace_staging_window(spark, landing, staging, start, end)
     staged = in_window(spark.table(staging), "pickup_datetime", start, end, STAGING_PARTITION)
 
-    report = _with_day(daily_report(staged.select(*STAGED_COLUMNS), payments),
-                       "trip_date", "_day").drop("_day")
+    report = daily_report(staged.select(*STAGED_COLUMNS), payments)
     report_table = ensure_partitioned(spark, f"{workspace}/daily_trips_report",
                                       report.schema, REPORT_PARTITION)
     report_rows = materialize(spark, report.select(
