@@ -15,7 +15,7 @@ from tripkit.plans import star_schema as ss
 def approx_zone_duration_quantiles(spark: SparkSession, root: str,
                                    accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of trip duration per pickup zone."""
-    return approx_quantiles(ss._fact(spark, root), ["pu_location_id"], "trip_duration",
+    return approx_quantiles(ss.fact_from_root(spark, root), ["pu_location_id"], "trip_duration",
                             {"p50_seconds": 0.5, "p90_seconds": 0.9}, accuracy)
 
 
@@ -28,7 +28,7 @@ def plausible_trips(fact: DataFrame) -> DataFrame:
 
 def fare_linear_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of total amount on distance and minutes over plausible trips."""
-    rows = plausible_trips(ss._fact(spark, root)).select(
+    rows = plausible_trips(ss.fact_from_root(spark, root)).select(
         F.col("total_amount").cast("double").alias("y"), F.col("trip_distance").alias("x1"),
         (F.col("trip_duration") / 60.0).alias("x2"))
     return least_squares_2(rows, "y", "x1", "x2")
@@ -63,7 +63,7 @@ def zone_demand_forecast(spark: SparkSession, root: str, weeks: int = 4,
     The forecast week starts at the first Monday after the last pickup before
     ``span_end`` (stray future dates are ignored).
     """
-    fact = ss._fact(spark, root)
+    fact = ss.fact_from_root(spark, root)
     last = fact.where(F.col("pickup_datetime") < F.lit(span_end)).agg(
         F.max("pickup_datetime")).first()[0]
     if last is None:

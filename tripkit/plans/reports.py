@@ -44,7 +44,7 @@ def borough_revenue_by_month(fact_with_borough: DataFrame) -> DataFrame:
 
 def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue and trips per service and pickup borough."""
-    return borough_revenue_by_month(ss._fact(spark, root, {"borough": "borough"}))
+    return borough_revenue_by_month(ss.fact_from_root(spark, root, {"borough": "borough"}))
 
 
 def zone_pair_flows(fact: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def zone_pair_flows(fact: DataFrame) -> DataFrame:
 
 def zone_pair_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
     """Origin-destination matrix per month: trips, revenue and mean duration."""
-    return zone_pair_flows(ss._fact(spark, root))
+    return zone_pair_flows(ss.fact_from_root(spark, root))
 
 
 def demand_profile(trips: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
@@ -70,7 +70,7 @@ def demand_profile(trips: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFram
 
 def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """Trips and mean distance per service, weekday (1 = Monday) and pickup hour."""
-    return demand_profile(ss._unioned(spark, root))
+    return demand_profile(ss.unioned_from_root(spark, root))
 
 
 def zone_trips_by_day(fact: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def zone_trips_by_day(fact: DataFrame) -> DataFrame:
 
 def daily_zone_trips(spark: SparkSession, root: str) -> DataFrame:
     """Daily trips and revenue per service and pickup zone."""
-    return zone_trips_by_day(ss._fact(spark, root))
+    return zone_trips_by_day(ss.fact_from_root(spark, root))
 
 
 def vendor_summary(fact: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def vendor_summary(fact: DataFrame) -> DataFrame:
 
 def vendor_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per month, service and vendor: trips, revenue, mean and negative durations."""
-    return vendor_summary(ss._fact(spark, root))
+    return vendor_summary(ss.fact_from_root(spark, root))
 
 
 # ------------------------------------------------------------------ raw validation

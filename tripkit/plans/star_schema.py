@@ -151,13 +151,15 @@ def zone_revenue_by_month(fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table root
 
-def _unioned(spark: SparkSession, root: str) -> DataFrame:
+def unioned_from_root(spark: SparkSession, root: str) -> DataFrame:
+    """Staged yellow and green trips of the tables under ``root``, tagged by service."""
     return union_trips(stage_yellow(read_table(spark, root, "yellow_trips")),
                        stage_green(read_table(spark, root, "green_trips")))
 
 
-def _fact(spark: SparkSession, root: str, extra_zone_columns=None) -> DataFrame:
-    return trip_fact(_unioned(spark, root), zone_dimension(read_table(spark, root, "taxi_zones")),
+def fact_from_root(spark: SparkSession, root: str, extra_zone_columns=None) -> DataFrame:
+    """The trip fact over the tables under ``root``."""
+    return trip_fact(unioned_from_root(spark, root), zone_dimension(read_table(spark, root, "taxi_zones")),
                      extra_zone_columns=extra_zone_columns)
 
 
@@ -187,7 +189,7 @@ def stg_fhv_trips(spark: SparkSession, root: str, target: str | None = None) ->
 
 def trips_unioned(spark: SparkSession, root: str) -> DataFrame:
     """All staged yellow and green trips, tagged with their service."""
-    return _unioned(spark, root)
+    return unioned_from_root(spark, root)
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -195,16 +197,16 @@ def dim_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
-    return vendor_dimension(_unioned(spark, root))
+    return vendor_dimension(unioned_from_root(spark, root))
 
 
 def fct_trips(spark: SparkSession, root: str) -> DataFrame:
-    return _fact(spark, root)
+    return fact_from_root(spark, root)
 
 
 def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: revenue and trip count per pickup month, service and zone."""
-    return zone_revenue_by_month(_fact(spark, root))
+    return zone_revenue_by_month(fact_from_root(spark, root))
 
 
 REPORT_VIEW = "monthly_revenue_per_location"

@@ -62,12 +62,12 @@ def _latest_schema(spark: SparkSession) -> T.StructType:
     return empty.withColumn(DAY, F.to_date("pickup_datetime")).schema
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> list:
     """Merge a batch of landing rows into the newest-delivery table.
 
     Only the pickup days the batch touches are read and rewritten. A stored
     delivery newer than an arriving one survives, whatever the arrival order.
-    Returns the batch's distinct pickup days (materialized).
+    Returns the distinct pickup days of the batch.
     """
     incoming = daily.latest_deliveries(daily.conform_landing(batch)).withColumn(
         DAY, F.to_date("pickup_datetime"))
