@@ -59,3 +59,29 @@ def test_monthly_counts_add_up_to_fact(spark, sf001):
     fact = ss.fct_trips(spark, sf001)
     total = ss.monthly_zone_revenue(spark, sf001).agg(F.sum("total_monthly_trips")).first()[0]
     assert total == fact.count()
+
+
+@given(st.from_regex(r"[a-z][a-z0-9]{0,6}(_[a-z0-9]{1,6}){0,3}", fullmatch=True))
+def test_snake_case_keeps_snake_names(name):
+    from tripkit.functions.columns import snake_case
+    assert snake_case(name) == name
+
+
+@given(st.from_regex(r"[A-Za-z][A-Za-z0-9_]{0,15}", fullmatch=True))
+def test_snake_case_is_idempotent_and_lower(name):
+    from tripkit.functions.columns import snake_case
+    once = snake_case(name)
+    assert once == once.lower() and snake_case(once) == once
+
+
+@given(st.integers(2000, 2090), st.integers(1, 12), st.integers(0, 40))
+def test_month_windows_tile_the_span(year, month, extra):
+    from tripkit.plans.loading import month_bounds, months_between
+    first = f"{year:04d}-{month:02d}"
+    y, m = year + (month - 1 + extra) // 12, (month - 1 + extra) % 12 + 1
+    last = f"{y:04d}-{m:02d}"
+    months = months_between(first, last)
+    assert len(months) == extra + 1
+    windows = [month_bounds(x) for x in months]
+    assert all(a[1] == b[0] for a, b in zip(windows, windows[1:]))
+    assert all(w[0].day == 1 and w[0] < w[1] for w in windows)
