@@ -75,3 +75,20 @@ def test_rerun_from_checkpoint_adds_nothing(spark, sf001, scratch):
     first = spark_rows(jobs.windowed_zone_demand(spark, sf001, scratch))
     again = spark_rows(jobs.windowed_zone_demand(spark, sf001, scratch))
     rows_equal(again, first)
+
+
+def test_latest_survives_restart_between_arrivals(spark, sf001, scratch):
+    landing = spark.read.parquet(f"{sf001}/landing_trips.parquet")
+    runs = sorted(r[0] for r in landing.select("extracted_at").distinct().collect())
+    half = len(runs) // 2
+    for i, run in enumerate(runs[half:]):
+        landing.where(F.col("extracted_at") == run).coalesce(1).write.parquet(
+            f"{scratch}/landing/late{i:04d}")
+    jobs.streaming_latest_trips(spark, sf001, f"{scratch}/ws", source=f"{scratch}/landing",
+                                max_files_per_batch=3)
+    for i, run in enumerate(runs[:half]):
+        landing.where(F.col("extracted_at") == run).coalesce(1).write.parquet(
+            f"{scratch}/landing/early{i:04d}")
+    out = jobs.streaming_latest_trips(spark, sf001, f"{scratch}/ws", source=f"{scratch}/landing",
+                                      max_files_per_batch=3)
+    matches_sql(out, sf001, sql.STREAMING_LATEST_TRIPS)
