@@ -215,3 +215,16 @@ def test_broadcast_only_within_the_row_limit(spark):
     assert "BroadcastHashJoin" in small_plan
     assert "BroadcastHashJoin" not in large_plan
     assert small.count() == large.count() == 100
+
+
+def test_window_edges_ignore_session_time_zone(spark):
+    rows = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 30),), (dt.datetime(2022, 3, 13, 3),)],
+                                 "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in transforms.in_window(rows, "t", dt.datetime(2022, 3, 13, 2),
+                                                   "2022-03-13 03:00:00").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2022, 3, 13, 2, 30)]

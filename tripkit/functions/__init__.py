@@ -4,6 +4,7 @@ from tripkit.functions.columns import (
     first_non_null_column,
     money,
     month_start,
+    ntz_literal,
     parse_timestamp,
     round_half_even_int,
     row_fingerprint,
@@ -19,6 +20,7 @@ __all__ = [
     "first_non_null_column",
     "money",
     "month_start",
+    "ntz_literal",
     "parse_timestamp",
     "round_half_even_int",
     "row_fingerprint",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -70,6 +71,19 @@ def parse_timestamp(c: Column | str) -> Column:
     return _col(c).try_cast("timestamp_ntz")
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal from a ``datetime``, ``date`` or ISO text.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts the wall-clock value.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = f"{value.isoformat()} 00:00:00"
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def first_non_null_column(*cols: Column | str) -> Column:
     return F.coalesce(*[_col(c) for c in cols])
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.functions.columns import ntz_literal
 from tripkit.operators.transforms import in_window
 from tripkit.session import session_conf, shared_dir
 from tripkit.sources.files import read_any
@@ -174,9 +175,7 @@ def load_window(spark: SparkSession, source: DataFrame, table: str, ts: str, sta
 
 
 def _ts_lit(value) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _days(start, end) -> list:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.functions.columns import ntz_literal
+
 # Largest dimension, in rows, that a join may copy to every executor. The trip
 # lookups (zones, payment codes) are a few hundred rows and never grow.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -69,9 +71,7 @@ def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def _ts_literal(value: str | dt.datetime) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast(T.TimestampNTZType())
+    return ntz_literal(value)
 
 
 def in_window(df: DataFrame, ts: str, start, end, partition_date: str | None = None) -> DataFrame:

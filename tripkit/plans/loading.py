@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.functions.columns import ntz_literal
 from tripkit.operators.sinks import (
     clear_partitions,
     ensure_partitioned,
@@ -85,7 +86,7 @@ def backfill_service(spark: SparkSession, raw: DataFrame, ts: str, location: str
     windows = [month_bounds(m) for m in months]
     cond = None
     for start, end in windows:
-        c = (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+        c = (F.col(ts) >= ntz_literal(start)) & (F.col(ts) < ntz_literal(end))
         cond = c if cond is None else cond | c
     rows = raw.where(cond).withColumn(DAY, F.to_date(ts))
     days = set()

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.functions.columns import ntz_literal
 from tripkit.operators.estimators import approx_quantiles, least_squares_2
 from tripkit.plans import star_schema as ss
 
@@ -44,13 +45,13 @@ def demand_forecast(fact: DataFrame, forecast_start: dt.datetime, weeks: int = 4
     """
     history_start = forecast_start - dt.timedelta(weeks=weeks)
     ts = F.col("pickup_datetime")
-    history = fact.where((ts >= F.lit(history_start)) & (ts < F.lit(forecast_start)))
-    offset = F.timestamp_diff("HOUR", F.lit(history_start).cast("timestamp_ntz"), ts) % (7 * 24)
+    history = fact.where((ts >= ntz_literal(history_start)) & (ts < ntz_literal(forecast_start)))
+    offset = F.timestamp_diff("HOUR", ntz_literal(history_start), ts) % (7 * 24)
     slot = history.select("pu_location_id", offset.cast("int").alias("hour_of_week"))
     counts = slot.groupBy("pu_location_id", "hour_of_week").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "pu_location_id",
-        (F.lit(forecast_start).cast("timestamp_ntz")
+        (ntz_literal(forecast_start)
          + F.make_dt_interval(hours=F.col("hour_of_week"))).alias("forecast_hour"),
         (F.col("n") / F.lit(float(weeks))).alias("expected_pickups"),
         F.lit(weeks).alias("history_weeks"))
@@ -64,7 +65,7 @@ def zone_demand_forecast(spark: SparkSession, root: str, weeks: int = 4,
     ``span_end`` (stray future dates are ignored).
     """
     fact = ss.fact_from_root(spark, root)
-    last = fact.where(F.col("pickup_datetime") < F.lit(span_end)).agg(
+    last = fact.where(F.col("pickup_datetime") < ntz_literal(span_end)).agg(
         F.max("pickup_datetime")).first()[0]
     if last is None:
         return demand_forecast(fact.limit(0), span_end, weeks)
