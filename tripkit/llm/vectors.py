@@ -48,6 +48,15 @@ def _blocks(unit: np.ndarray) -> list[np.ndarray]:
     return np.array_split(unit @ rotation(unit.shape[1]), BLOCKS, axis=1)
 
 
+def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """Vectors none of which is close to another; one group of copies gives one centre."""
+    kept: list[int] = []
+    for i in range(len(unit)):
+        if not kept or (unit[kept] @ unit[i]).max() < cosine:
+            kept.append(i)
+    return unit[kept]
+
+
 def _assign(width: int, centres: np.ndarray):
     own = _blocks(centres)
 
@@ -151,7 +160,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     wanted = min(max(n // CELL_ROWS, FEWEST_CELLS), MOST_CELLS)
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toArrow()
-    centres = _unit(sample["embedding"].combine_chunks(), width)
+    centres = _apart(_unit(sample["embedding"].combine_chunks(), width), 2 * cosine - 1)
     if len(centres) < NEAREST:
         centres = np.concatenate([centres] * NEAREST)
     placed = stored(valid.mapInArrow(_assign(width, centres), "vec_id long, embedding array<double>, cells array<int>"), "placed")
