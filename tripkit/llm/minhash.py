@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document is the set of its distinct five-word shingles. 256 minima per set
-give band keys for the candidate search and, cut to their two lowest bits, a
-64-byte signature whose agreement, corrected for chance collisions, estimates
+Each document is the set of its distinct five-word shingles. 1024 minima per set
+give band keys for the candidate search and, cut to their lowest bit, a
+128-byte signature whose agreement, corrected for chance collisions, estimates
 the similarity. Estimates only discard pairs far below the threshold; every link
 is confirmed on the full sets.
 """
@@ -20,10 +20,12 @@ from tripkit.llm import words
 from tripkit.llm.graphs import components, stored
 
 SHINGLE = 5
-MINIMA, BITS = 256, 2
+MINIMA, BITS = 1024, 1
 # Five minima per band: at a similarity of 0.85 all 25 keys differ for one pair in two million.
 BANDS, ROWS = 25, 5
 LANES = MINIMA * BITS // 64
+# Documents of one bucket that one task compares with each other.
+TILE = 4096
 
 _random = np.random.default_rng(11)
 _FACTOR = (_random.integers(0, 2**31, MINIMA, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -62,8 +64,8 @@ def _sketch(batch: pa.RecordBatch):
     for start, end, step in words.documents(batch, lower=True):
         sets = shingle_sets(step)
         least = np.stack([minima(s) for s in sets])
-        low = (least & np.uint32(3)).astype(np.uint64).reshape(len(sets), LANES, 32)
-        lanes = (low << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+        low = (least & np.uint32(1)).astype(np.uint8).reshape(len(sets), LANES, 64)
+        lanes = np.packbits(low, axis=2, bitorder="little").view(np.uint64)[:, :, 0]
         keys = words.mix((least[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
                           * _BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         of_set = [np.array([words.mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets])
@@ -83,12 +85,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def estimate(left: str, right: str) -> Column:
-    """Similarity from the share of agreeing two-bit values, corrected for chance."""
+    """Similarity from the share of agreeing bits, corrected for chance."""
     agree = F.lit(MINIMA)
     for i in range(LANES):
-        differ = F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))
-        either = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
-        agree = agree - F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
+        agree = agree - F.bit_count(F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}")))
     chance = 0.5 ** BITS
     return (agree / MINIMA - chance) / (1 - chance)
 
@@ -100,6 +100,43 @@ def lowest_estimate(similarity: float) -> float:
     return similarity - 4 * math.sqrt(agree * (1 - agree) / MINIMA) / (1 - chance)
 
 
+def _across(percent: int):
+    """Likely pairs of one bucket's documents from different components.
+
+    A pair that shares several buckets is reported in the first one only.
+    """
+    chance = 0.5 ** BITS
+    most = int(MINIMA * (1 - chance) * (1 - lowest_estimate(percent / 100)))
+
+    def across(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        band, low, high = (k.as_py() for k in key)
+        ids, part, largest, salt, size = (table[c].to_numpy() for c in ("doc_id", "component", "largest", "salt", "n_shingles"))
+        bands = np.asarray(table["bands"].combine_chunks().flatten()).reshape(-1, BANDS)
+        lanes = np.stack([table[f"s{i}"].to_numpy() for i in range(LANES)])
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        minor = part != largest
+        right = np.flatnonzero(salt == high)
+        for at in range(0, len(ids), 256):
+            left = np.flatnonzero(salt[at:at + 256] == low) + at
+            near = (part[left][:, None] != part[right]) & (minor[left][:, None] | minor[right])
+            if low == high:
+                near &= left[:, None] < right
+            sizes = size[left][:, None], size[right]
+            near &= 100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)
+            x, y = np.nonzero(near)
+            x, y = left[x], right[y]
+            differ = np.zeros(len(x), dtype=np.int64)
+            for lane in lanes:
+                differ += np.bitwise_count(lane[x] ^ lane[y])
+            x, y = x[differ <= most], y[differ <= most]
+            shared = bands[x] == bands[y]
+            own = bands[x, shared.argmax(axis=1)] == band
+            found.append((x[own], y[own]))
+        x, y = (ids[np.concatenate(f)] for f in zip(*found))
+        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+    return across
+
+
 def _confirm(percent: int):
     def confirm(batch: pa.RecordBatch):
         kept = np.zeros(batch.num_rows, dtype=bool)
@@ -135,8 +172,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     all compare with the bucket's smallest document first. Where a bucket still
     holds several components, every document outside its largest one compares
     with all those of other components: what is left unchecked lies inside one
-    component, so no connection is lost and a large group of copies costs a
-    number of comparisons in proportion to its size.
+    component, so no connection is lost. Those comparisons run on packed
+    signatures, in tiles of bounded size, and only likely pairs leave a task.
     """
     sketch = stored(sketches(docs), "sketches")
     identity = ["set_a", "set_b", "n_shingles"]
@@ -152,14 +189,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = bucket.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     bucket = stored(bucket.join(shared, "band").select("band", "doc_id", "hub"), "buckets")
     signature = stored(first.join(bucket.select("doc_id").distinct(), "doc_id", "left_semi")
-                       .select("doc_id", F.struct("n_shingles", *(f"s{i}" for i in range(LANES))).alias("of")),
+                       .select("doc_id", "bands", F.struct("n_shingles", *(f"s{i}" for i in range(LANES))).alias("of")),
                        "signatures")
+    packed = signature.select("doc_id", "of")
+    # Asking for a shuffle keeps the cost per document the same at every size.
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                   .join(signature.select("doc_id"), "doc_id", "left_semi"), "texts")
+                   .join(signature.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         sizes = F.col("of_a.n_shingles"), F.col("of_b.n_shingles")
-        return (pairs.join(signature.toDF("a", "of_a"), "a").join(signature.toDF("b", "of_b"), "b")
+        return (pairs.join(packed.toDF("a", "of_a"), "a").join(packed.toDF("b", "of_b"), "b")
                 .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
                 .where(estimate("of_a", "of_b") >= lowest_estimate(percent / 100)).select("a", "b"))
 
@@ -172,13 +211,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sizes = named.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                          F.count("*").alias("parts")).where("parts > 1"))
-    open_ = stored(named.join(largest, "band").select("band", "doc_id", "component", "largest"), "open")
-    other = open_.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    rest = (open_.where("component <> largest").join(other, "band")
-            .where("component <> component_b and (component_b = largest or doc_id < b)")
-            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-            .join(to_hub, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed(likely(rest), texts, percent))
+    tiled = (named.join(largest.join(sizes.groupBy("band").agg(F.sum("n").alias("n")), "band"), "band")
+             .select("band", "doc_id", "component", "largest", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+             .withColumn("salt", F.expr("cast(pmod(xxhash64(doc_id), tiles) as int)"))
+             .withColumn("with", F.explode(F.expr("sequence(0, tiles - 1)")))
+             .select("band", F.least("salt", "with").alias("low"), F.greatest("salt", "with").alias("high"),
+                     "salt", "doc_id", "component", "largest"))
+    rest = (tiled.join(signature.select("doc_id", "bands", "of.*"), "doc_id").groupBy("band", "low", "high")
+            .applyInArrow(_across(percent), "a long, b long").join(to_hub, ["a", "b"], "left_anti"))
+    links = links.unionByName(confirmed(rest, texts, percent))
     part = components(links)
     return (member.join(part, member.first_id == part.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
