@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm import bpe, minhash, packing, preferences, quality_rules, repeats, vectors, warc
+from tripkit.llm import bpe, minhash, packing, preferences, quality_rules, recurrent, repeats, vectors, warc, wrappers
 from tripkit.session import run_dir
 from tripkit.sources.tables import table_path
 
@@ -78,3 +78,16 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings of cosine 0.9 or more."""
     return vectors.near_duplicates(_table(spark, root, "embeddings"), cosine=0.9)
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return wrappers.main_text(_table(spark, root, "pages"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document; a seventh of the ids is held out from learning."""
+    fold = "crc32(cast(doc_id as string)) % 7"
+    scored = recurrent.scores(_table(spark, root, "documents"), f"{fold} <> 2")
+    return scored.select("doc_id", F.expr(f"{fold} = 2").alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
