@@ -135,3 +135,18 @@ def test_ingest_files_aligns_drifting_schemas(spark, scratch):
     assert {"vendor_id", "passenger_count", "extra_col", "_source_url", "taxi_type"} <= set(landed.columns)
     assert dict(landed.dtypes)["passenger_count"] == "double"
     assert dict(landed.dtypes)["tpep_pickup_datetime"] == "string"
+
+
+def test_csv_files_bind_by_their_own_header_and_paths_may_hold_blanks(spark, scratch):
+    from tripkit.plans import loading
+    from tripkit.sources.files import read_csv
+    folder = f"{scratch}/with blank"
+    spark.createDataFrame([(1, "x")], "a int, b string").coalesce(1).write.option("header", True).csv(f"{folder}/one")
+    spark.createDataFrame([("y", 2)], "b string, a int").coalesce(1).write.option("header", True).csv(f"{folder}/two")
+    assert sorted((r.a, r.b) for r in read_csv(spark, f"{folder}/*/*.csv").collect()) == [(1, "x"), (2, "y")]
+    files = [r[0] for r in spark.read.text(f"{folder}/*/*.csv").select("_metadata.file_path").distinct().collect()]
+    plan = [(f, f.replace("%20", " "), "csv", service, "now", "loaded") for f, service in zip(files, ("yellow", "green"))]
+    loading.ingest_files(spark, spark.createDataFrame(
+        plan, "uri string, read_from string, file_format string, taxi_type string, extracted_at string, status string"),
+        f"{scratch}/landed")
+    assert sorted((r.a, r.b) for r in spark.read.parquet(f"{scratch}/landed").collect()) == [(1, "x"), (2, "y")]

@@ -228,3 +228,26 @@ def test_window_edges_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.datetime(2022, 3, 13, 2, 30)]
+
+
+def test_reloading_with_other_session_settings_adds_nothing(spark, scratch):
+    from tripkit.operators import sinks
+    from tripkit.session import session_conf
+    rows = spark.range(500).selectExpr("id", "md5(cast(id as string)) as row_fingerprint")
+    assert sinks.append_new(spark, rows, f"{scratch}/t", buckets=4) == 500
+    spark.sql(f"DROP TABLE {sinks.table_name_for(f'{scratch}/t')}")  # a later session has no catalog entry
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sinks.append_new(spark, rows, f"{scratch}/t") == 0
+
+
+def test_keyed_merge_matches_keys_of_another_integer_type(spark, scratch):
+    from tripkit.operators import sinks
+    sinks.create_keyed(spark, spark.range(20).selectExpr("id", "'old' as v"), f"{scratch}/k", ["id"], 8)
+    sinks.merge(spark, spark.range(20).selectExpr("cast(id as int) as id", "'new' as v"), f"{scratch}/k", ["id"])
+    assert sorted(map(tuple, sinks.read_keyed(spark, f"{scratch}/k").collect())) == [(i, "new") for i in range(20)]
+
+
+def test_equal_zeros_share_a_fingerprint(spark):
+    from tripkit.functions.columns import row_fingerprint
+    frame = spark.createDataFrame([(0.0,), (-0.0,)], "x double")
+    assert frame.select(row_fingerprint("x")).distinct().count() == 1

@@ -92,3 +92,10 @@ def test_latest_survives_restart_between_arrivals(spark, sf001, scratch):
     out = jobs.streaming_latest_trips(spark, sf001, f"{scratch}/ws", source=f"{scratch}/landing",
                                       max_files_per_batch=3)
     matches_sql(out, sf001, sql.STREAMING_LATEST_TRIPS)
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, sf001, scratch):
+    from tripkit.streaming import jobs
+    spark.read.parquet(f"{sf001}/yellow_trips.parquet").repartition(3).write.parquet(f"{scratch}/yellow_trips.parquet")
+    one, many = (sorted(map(tuple, jobs.windowed_zone_demand(spark, root).collect())) for root in (sf001, scratch))
+    assert one == many and one

@@ -91,9 +91,10 @@ def first_non_null_column(*cols: Column | str) -> Column:
 def timestamp_text(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when there is a fractional second."""
     ts = _col(c)
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), micros))
+    # A cast keeps zone-free times as they are, whatever the session's zone.
+    text = ts.cast("string")
+    whole, fraction = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
+    return F.when(F.contains(text, F.lit(".")), F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0"))).otherwise(text)
 
 
 def row_fingerprint(*cols: str) -> Column:
@@ -105,7 +106,14 @@ def row_fingerprint(*cols: str) -> Column:
     NULL omits its key, so NULL differs from every value and NULLs in
     different columns differ from each other.
     """
-    return F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols])))
+    return F.md5(F.to_json(F.struct(*[_value_text(c).alias(c) for c in cols])))
+
+
+def _value_text(name: str) -> Column:
+    """Text of a value; a negative zero is written like the zero it equals."""
+    text = F.col(name).cast("string")
+    number = F.typeof(F.col(name)).isin("double", "float")
+    return F.when(number & (text == "-0.0"), F.lit("0.0")).otherwise(text)
 
 
 _BOUNDARY_LOWER_UPPER = re.compile(r"([a-z0-9])([A-Z])")

@@ -258,6 +258,8 @@ def _rewrite_keyed(spark: SparkSession, incoming: DataFrame, target_path: str,
     """
     stored_all = spark.read.parquet(target_path)
     n = _bucket_count(spark, target_path)
+    # A hash depends on the type, so keys take the stored one first.
+    incoming = incoming.withColumns({k: F.col(k).cast(stored_all.schema[k].dataType) for k in keys})
     arriving = incoming.withColumn(KEY_BUCKET, key_bucket(keys, n))
     touched = [r[0] for r in arriving.select(KEY_BUCKET).distinct().collect()]
     stored = stored_all.where(F.col(KEY_BUCKET).isin(touched))
@@ -342,12 +344,17 @@ def append_new(spark: SparkSession, incoming: DataFrame, target: str,
 
     ``incoming`` carries its fingerprint column. The target is a table stored
     at the path ``target``, bucketed by fingerprint into ``buckets`` (default:
-    the session's shuffle partitions, fixed when the table is created). The
+    the session's shuffle partitions), a number recorded beside the data so that
+    later sessions read the layout it was written with. The
     stored side of the anti join is then already partitioned by fingerprint:
     each load shuffles only its own batch, never the stored fingerprints.
     Returns the rows appended.
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _path_exists(spark, f"{target.rstrip('/')}/{_BUCKET_FILE}"):
+        n = _bucket_count(spark, target)
+    else:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(n,)], "buckets int").write.json(f"{target.rstrip('/')}/{_BUCKET_FILE}")
     table = ensure_bucketed(spark, target, incoming.schema, fingerprint_col, n)
     batch = incoming.dropDuplicates([fingerprint_col])
     stored = spark.table(table).select(fingerprint_col)

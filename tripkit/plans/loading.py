@@ -27,6 +27,7 @@ from tripkit.operators.transforms import bounded_broadcast, conform_to, union_dr
 from tripkit.plans.landing import stringify_temporals, to_snake_case
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
+from tripkit.sources.files import header_layouts
 from tripkit.sources.tables import read_table
 
 PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
@@ -211,8 +212,9 @@ def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str,
                  landing_schema: T.StructType | None = None) -> int:
     """Read every ``loaded`` file of a fetch plan and append its rows to the landing table.
 
-    Files are grouped by format and read with one native scan per format
-    (``parquet``, or headed CSV for ``csv`` and ``csv_gz``). Each row is tagged
+    Files are grouped by service and format and read with one native scan per
+    group and, for CSV, per header (``csv`` and ``csv_gz``). A row of a file that
+    the plan does not name stops the job. Each row is tagged
     with the file it came from (``_source_url``: the plan's ``uri``), its
     service and the run's extraction time; columns are renamed to snake case,
     time-like columns stored as text, and files of drifting schemas aligned by
@@ -227,21 +229,27 @@ def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str,
         "file_format", "taxi_type", "extracted_at").collect()
     if not chosen:
         return 0
-    by_format: dict[str, list] = {}
+    groups: dict[tuple[str, str], list] = {}
     for row in chosen:
-        by_format.setdefault("parquet" if row.file_format == "parquet" else "csv", []).append(row)
-    frames = []
-    for fmt, rows in by_format.items():
+        fmt = "parquet" if row.file_format == "parquet" else "csv"
+        groups.setdefault((fmt, row.taxi_type), []).append(row)
+    scans = []
+    for (fmt, _), rows in sorted(groups.items()):
         paths = [r.read_from for r in rows]
         if fmt == "parquet":
-            df = spark.read.option("mergeSchema", "true").parquet(*paths)
+            scans.append((rows, spark.read.option("mergeSchema", "true").parquet(*paths)))
         else:
-            df = spark.read.csv(paths, header=True, inferSchema=True)
+            scans += [(rows, spark.read.csv(files, header=True, inferSchema=True, enforceSchema=False))
+                      for files in header_layouts(spark, paths)]
+    frames = []
+    for rows, df in scans:
         tags = spark.createDataFrame(
             [(_qualified(spark, r.read_from), r.uri, r.taxi_type, r.extracted_at) for r in rows],
             "_path string, _source_url string, taxi_type string, extracted_at string")
-        df = to_snake_case(df).withColumn("_path", F.col("_metadata.file_path"))
-        df = df.join(bounded_broadcast(tags), "_path", "inner").drop("_path")
+        df = to_snake_case(df).withColumn("_path", F.regexp_replace("_metadata.file_path", ":///", ":/"))
+        unknown = F.raise_error(F.concat(F.lit("no planned file at "), F.col("_path")))
+        df = (df.join(bounded_broadcast(tags), "_path", "left")
+              .withColumn("_source_url", F.coalesce("_source_url", unknown)).drop("_path"))
         frames.append(stringify_temporals(df))
     landed = union_drifting(frames)
     if landing_schema is not None:
@@ -252,7 +260,8 @@ def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str,
 
 
 def _qualified(spark: SparkSession, uri: str) -> str:
+    """The address under which Spark reports a file, with special characters encoded."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+    return path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toUri().toString().replace(":///", ":/", 1)

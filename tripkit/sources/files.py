@@ -4,12 +4,38 @@ suffix, external tables over a glob, seeds, named tables and inline rows."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def header_layouts(spark: SparkSession, path: str | Sequence[str]) -> list[list[str]]:
+    """The CSV files of ``path`` grouped by equal header lines.
+
+    Spark names the columns of a scan after one file's header, so files that
+    order columns differently must not share a scan. Each file's first line is
+    found in the task that reads its start; only one row per file is returned.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"))
+
+    def first_lines(batches):
+        seen = set()
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            new = [i for i, p in enumerate(paths) if p not in seen and not seen.add(p)]
+            yield batch.select(["value", "path"]).take(new)
+
+    layouts: dict[str, list[str]] = {}
+    jvm = spark.sparkContext._jvm
+    for row in lines.where("at = 0").drop("at").mapInArrow(first_lines, "value string, path string").collect():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.path)).toString()
+        layouts.setdefault(row.value.strip().lower(), []).append(file)
+    return [sorted(files) for _, files in sorted(layouts.items())]
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str],
              schema: T.StructType | None = None) -> DataFrame:
     """Header CSV; the codec follows the file suffix (``.csv.gz`` is gzip).
@@ -20,9 +46,18 @@ def read_csv(spark: SparkSession, path: str | Sequence[str],
     column becomes 1 rather than NULL. Gzip files do not split; convert them to
     Parquet once before repeated scans.
     """
+    layouts = header_layouts(spark, path)
+    if len(layouts) > 1:
+        parts = [_read_layout(spark, files, schema) for files in layouts]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return _read_layout(spark, path, schema)
+
+
+def _read_layout(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None) -> DataFrame:
+    """CSV files that share one header."""
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True)
-    text = spark.read.csv(path, header=True, inferSchema=False)
+        return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False)
+    text = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
     present = {c.lower(): c for c in text.columns}
     cols = []
     for field in schema.fields:

@@ -20,7 +20,7 @@ from tripkit.plans import daily
 from tripkit.plans import star_schema as ss
 from tripkit.schemas import LANDING, MONEY, YELLOW_RAW
 from tripkit.session import run_dir
-from tripkit.sources.tables import read_table
+from tripkit.sources.tables import read_table, table_path
 
 DAY = "pickup_date"
 
@@ -41,9 +41,13 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 def _source(spark: SparkSession, root: str, table: str, schema: T.StructType,
             source: str | None, max_files: int | None) -> DataFrame:
-    """The table's file in ``root``, or every Parquet file under ``source`` when given."""
+    """The table's file or folder of files in ``root``, or every Parquet file under ``source`` when given."""
     if source:
         return file_stream(spark, source, schema, "*.parquet", max_files, recursive=True)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return file_stream(spark, table_path(root, table), schema, "*.parquet", max_files, recursive=True)
     return file_stream(spark, root, schema, f"{table}.parquet", max_files)
 
 
