@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tripkit.session import build_session
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_types",
-          "landing_trips", "trip_files", "csv_lines"]
+          "landing_trips", "trip_files", "csv_lines", "uploaded_trips", "trip_file_lines"]
 
 
 def data_root() -> str:

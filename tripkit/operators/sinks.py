@@ -3,10 +3,9 @@ delete+insert, fingerprint-deduplicated append, raw layout, JDBC and file loads.
 
 Storage is plain Parquet. Day-partitioned tables are external catalog tables
 over a folder, so Spark itself tracks and drops their partitions. Every
-rewrite of a table that is also its own input first materializes the new rows
-with ``checkpoint()`` in the shared checkpoint folder, which cuts the lineage
-back to the files about to be replaced and lets a retried task recompute from
-stable data.
+rewrite of a table that is also its own input first stores the new rows as
+Parquet in the shared folder, which cuts the lineage back to the files about to
+be replaced and lets a retried task recompute from stable data.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from tripkit.functions.columns import ntz_literal
 from tripkit.operators.transforms import in_window
-from tripkit.session import session_conf, shared_dir
+from tripkit.session import run_dir, session_conf
 from tripkit.sources.files import read_any
 
 
@@ -52,9 +51,13 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from that copy."""
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet to the shared folder and continue from that copy.
+
+    Later reads take only the columns they need.
+    """
+    path = f"{run_dir(spark, 'stored')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def rewrite_table(spark: SparkSession, df: DataFrame, path: str,
@@ -88,7 +91,7 @@ def ensure_partitioned(spark: SparkSession, location: str, schema: T.StructType,
 
 
 def _partition_values_literal(value) -> str:
-    return f"DATE'{value.isoformat()}'"
+    return f"DATE'{value.isoformat()}'" if isinstance(value, dt.date) else f"'{value}'"
 
 
 # Settings for partitioned writes. The rows are rebalanced on the partition

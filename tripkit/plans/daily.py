@@ -294,22 +294,30 @@ def monthly_backfill_replay(spark: SparkSession, root: str, first_month: str = "
                             last_month: str = "2023-12", location: str | None = None) -> DataFrame:
     """Rebuild staging month by month with window replacement.
 
-    The landing table is staged once over the whole span and materialized;
-    since the trip key contains the pickup time, each key falls in exactly one
-    month, so the month's slice of that result is the month's staging. Each
-    month then replaces its window in the stored table, in order.
+    The landing text is typed once and stored by pickup day. Each month then
+    reads only its own days, keeps the newest delivery of each trip and replaces
+    its window in the stored staging table, in order.
     """
     location = location or f"{run_dir(spark, 'monthly_backfill_replay')}/staged_trips"
     months = _months(first_month, last_month)
-    staged_all = materialize(spark, _with_day(
-        stage_window(read_table(spark, root, "landing_trips"), months[0][0], months[-1][1]),
-        "pickup_datetime", STAGING_PARTITION))
+    typed = typed_by_day(spark, read_table(spark, root, "landing_trips"), months[0][0], months[-1][1])
     table = ensure_staging_table(spark, location)
     for start, end in months:
-        replace_window(spark, staged_all, table, "pickup_datetime", start, end, STAGING_PARTITION)
+        month = latest_deliveries(in_window(spark.table(typed), "pickup_datetime", start, end, STAGING_PARTITION))
+        replace_window(spark, _with_day(month, "pickup_datetime", STAGING_PARTITION), table,
+                       "pickup_datetime", start, end, STAGING_PARTITION)
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
+def typed_by_day(spark: SparkSession, landing: DataFrame, start, end) -> str:
+    """Store typed landing rows with ``start <= pickup < end`` by pickup day; returns the table."""
+    typed = in_window(_typed_landing(landing, F.col("extracted_at")), "pickup_datetime", start, end)
+    rows = _with_day(typed, "pickup_datetime", STAGING_PARTITION)
+    table = ensure_partitioned(spark, f"{run_dir(spark, 'typed_by_day')}/landing_trips", rows.schema, STAGING_PARTITION)
+    insert_partitions(spark, rows, table, STAGING_PARTITION, overwrite=True)
+    return table
+
+
 def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                     workspace: str | None = None) -> DataFrame:
     """The whole windowed job: stage, report, check, each stored output
@@ -319,13 +327,16 @@ def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
     window (replacing an earlier run's results for the same window) and never
     stop the job. Returns the report rows for the window.
     """
+    return run_window(spark, read_table(spark, root, "landing_trips"), read_table(spark, root, "payment_types"),
+                      start, end, workspace or run_dir(spark, "daily_trips_run"))
+
+
+def run_window(spark: SparkSession, landing: DataFrame, payments: DataFrame, start, end,
+               workspace: str) -> DataFrame:
+    """:func:`daily_trips_run` over given landing rows, with its tables under ``workspace``."""
     for bound in (start, end):
         if dt.datetime.fromisoformat(str(bound)).time() != dt.time(0):
             raise ValueError("report windows must start and end at midnight")
-    workspace = workspace or run_dir(spark, "daily_trips_run")
-    landing = read_table(spark, root, "landing_trips")
-    payments = read_table(spark, root, "payment_types")
-
     staging = ensure_staging_table(spark, f"{workspace}/staged_trips")
     replace_staging_window(spark, landing, staging, start, end)
     staged = in_window(spark.table(staging), "pickup_datetime", start, end, STAGING_PARTITION)

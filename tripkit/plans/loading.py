@@ -5,14 +5,16 @@ mirror selection for the monthly source files."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.functions.columns import ntz_literal
 from tripkit.operators.sinks import (
+    append,
     clear_partitions,
     ensure_partitioned,
     existing_partitions,
@@ -24,7 +26,9 @@ from tripkit.operators.sinks import (
     write_jdbc,
 )
 from tripkit.operators.transforms import bounded_broadcast, conform_to, union_drifting
+from tripkit.plans.daily import run_window
 from tripkit.plans.landing import stringify_temporals, to_snake_case
+from tripkit.schemas import GREEN_RAW, LANDING, YELLOW_RAW
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
 from tripkit.sources.files import header_layouts
@@ -163,13 +167,17 @@ def export_trips_jdbc(spark: SparkSession, root: str, url: str = DERBY_MEMORY_UR
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in raw.schema.fields])
 
 
+def _store_outcomes(flagged: DataFrame, path: str) -> None:
+    """Store parsed and rejected lines in folders of their own, in one pass."""
+    outcome = F.when(F.col("rejected"), "quarantine").otherwise("parsed")
+    replace_table(flagged.withColumn("outcome", outcome).drop("rejected"), path, partition_by=["outcome"])
+
+
 def parse_trip_csv(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Typed rows from raw CSV text; rejected lines go to a quarantine table."""
     workspace = workspace or run_dir(spark, "parse_trip_csv")
     flagged = csv_text.parse_flagged(read_table(spark, root, "csv_lines"))
-    replace_table(flagged.withColumn("outcome", F.when(F.col("rejected"), "quarantine")
-                                     .otherwise("parsed")).drop("rejected"),
-                  f"{workspace}/lines", partition_by=["outcome"])
+    _store_outcomes(flagged, f"{workspace}/lines")
     stored = spark.read.parquet(f"{workspace}/lines")
     return stored.where(F.col("outcome") == "parsed").select(*csv_text.OUTPUT_COLUMNS)
 
@@ -185,6 +193,86 @@ def first_available_files(spark: SparkSession, root: str) -> DataFrame:
     return manifest.require_some_available(manifest.first_available(read_table(spark, root, "trip_files")))
 
 
+def fetch_manifest(spark: SparkSession, root: str, services: Sequence[str] = ("yellow", "green"),
+                   start: str = "2021-11-15", end: str = "2024-02-10",
+                   mirrors: Sequence[tuple[str, str]] = manifest.MIRRORS) -> DataFrame:
+    """Every file an ingestion run may fetch: one per service, month and mirror.
+
+    Both end months count whole. ``listed`` says whether the catalogue has the
+    address, ``fetched`` whether it was fetched from there and parsed.
+    """
+    wanted = manifest.mirror_candidates(manifest.month_manifest(spark, services, start, end), mirrors)
+    known = (read_table(spark, root, "trip_files").join(bounded_broadcast(wanted.select("uri")), "uri", "left_semi")
+             .groupBy("uri").agg(F.max(manifest.usable_file()).alias("fetched")))
+    return wanted.join(known, "uri", "left").select(
+        "taxi_type", "period", "mirror_rank", "file_format", "uri",
+        F.col("fetched").isNotNull().alias("listed"), F.coalesce("fetched", F.lit(False)).alias("fetched"))
+
+
+def files_to_daily_report(spark: SparkSession, root: str, start: str = "2022-01-01 00:00:00",
+                          end: str = "2024-01-01 00:00:00", workspace: str | None = None,
+                          run_time: dt.datetime | None = None) -> DataFrame:
+    """The whole daily run from source files to the report by day, service and payment name.
+
+    Each chunk's most preferred usable file is parsed. Accepted trips are
+    appended to the landing table with their lineage, rejected lines go to a
+    quarantine (of the last run), and the window is staged, reported and
+    checked. A rerun lands the trips again and leaves the report as it is.
+    """
+    workspace = workspace or run_dir(spark, "files_to_daily_report")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    chosen = first_available_files(spark, root).where("status = 'loaded'").select("file_id", "uri", "taxi_type")
+    lines = read_table(spark, root, "trip_file_lines").join(bounded_broadcast(chosen), "file_id")
+    _store_outcomes(csv_text.parse_raw_trips(lines, "file_id"), f"{workspace}/lines")
+    parsed = spark.read.parquet(f"{workspace}/lines").where("outcome = 'parsed'")
+    trips = (to_snake_case(parsed).withColumnRenamed("uri", "_source_url")
+             .withColumn("extracted_at", F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S.%f"))))
+    append(conform_to(stringify_temporals(trips), LANDING), f"{workspace}/landing_trips")
+    return run_window(spark, spark.read.schema(LANDING).parquet(f"{workspace}/landing_trips"),
+                      read_table(spark, root, "payment_types"), start, end, workspace)
+
+
+def load_database_from_mirrors(spark: SparkSession, root: str, url: str = DERBY_MEMORY_URL,
+                               batch_size: int = 100_000, workspace: str | None = None) -> DataFrame:
+    """Load every chunk's first sound file into a database table per service.
+
+    Files are tried by mirror preference. A file without a header or with a line
+    that does not parse fails, leaves no rows and the next mirror is tried. All
+    files are parsed in one pass, so a failure costs no further scan. The tables
+    ``<service>_trips`` are recreated. Returns one row per file tried with its
+    rows, the seconds of the step that settled it and its status.
+    """
+    workspace = workspace or run_dir(spark, "load_database_from_mirrors")
+    started = time.monotonic()
+    lines = read_table(spark, root, "trip_file_lines")
+    replace_table(csv_text.parse_raw_trips(lines, "file_id").drop("line"), f"{workspace}/lines")
+    parsed = spark.read.parquet(f"{workspace}/lines")
+    counts = parsed.groupBy("file_id").agg(F.count_if(~F.col("rejected")).alias("accepted"),
+                                           F.count_if("rejected").alias("bad"))
+    headed = lines.where("line_number = 1").select("file_id").distinct().withColumn("headed", F.lit(True))
+    sound = F.coalesce(F.col("headed") & (F.coalesce("bad", F.lit(0)) == 0), F.lit(False))
+    before = (Window.partitionBy("taxi_type", "period", "chunk").orderBy("mirror_rank", "file_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    tried = materialize(spark, read_table(spark, root, "trip_files").join(headed, "file_id", "left")
+                        .join(counts, "file_id", "left").withColumn("sound", sound)
+                        .withColumn("settled", F.coalesce(F.max("sound").over(before), F.lit(False)))
+                        .where("not settled")
+                        .select("file_id", "taxi_type", "period", "chunk", "sound", "accepted"))
+    seconds = {False: time.monotonic() - started}
+    for service, schema in (("yellow", YELLOW_RAW), ("green", GREEN_RAW)):
+        started = time.monotonic()
+        files = tried.where(F.col("sound") & (F.col("taxi_type") == service)).select("file_id")
+        write_jdbc(parsed.join(files, "file_id", "left_semi").select(*schema.names), url, f"{service}_trips", batch_size)
+        seconds[service] = time.monotonic() - started
+    took = F.when(~F.col("sound"), seconds[False])
+    for service in ("yellow", "green"):
+        took = took.when(F.col("taxi_type") == service, seconds[service])
+    return tried.select("file_id", "taxi_type", "period", "chunk",
+                        F.when(F.col("sound"), F.coalesce("accepted", F.lit(0))).otherwise(0).cast("long").alias("rows_loaded"),
+                        took.otherwise(0.0).cast("double").alias("seconds"),
+                        F.when(F.col("sound"), "ok").otherwise("failed").alias("status"))
+
+
 def ingest_trips(spark: SparkSession, root: str, services: Sequence[str] = ("yellow", "green"),
                  start: str = "2022-01-01", end: str = "2023-12-31",
                  run_time: dt.datetime | None = None) -> DataFrame:

@@ -94,3 +94,19 @@ FIRST_AVAILABLE_FILES = """
            CASE WHEN count(*) FILTER (WHERE http_status = 200 AND parse_ok) > 0
                 THEN 'loaded' ELSE 'missing' END AS status
     FROM trip_files GROUP BY ALL"""
+
+FETCH_MANIFEST = """
+    WITH months AS (SELECT strftime(m, '%Y-%m') AS period
+                    FROM generate_series(DATE '2021-11-01', DATE '2024-02-01', INTERVAL 1 MONTH) t(m)),
+    wanted AS (
+        SELECT s.taxi_type, period, m.mirror_rank, m.file_format,
+               m.folder || CASE m.mirror_rank WHEN 1 THEN s.taxi_type || '/' ELSE '' END
+                   || s.taxi_type || '_tripdata_' || period || m.suffix AS uri
+        FROM months, (VALUES ('yellow'), ('green')) s(taxi_type),
+             (VALUES (1, 'csv_gz', 'https://releases.mirror-one.example/trip-data/', '.csv.gz'),
+                     (2, 'csv', 'https://bucket.mirror-two.example/trip+data/', '.csv'),
+                     (3, 'parquet', 'https://cdn.mirror-three.example/trip-data/', '.parquet')
+             ) m(mirror_rank, file_format, folder, suffix))
+    SELECT *, uri IN (SELECT uri FROM trip_files) AS listed,
+           uri IN (SELECT uri FROM trip_files WHERE http_status = 200 AND parse_ok) AS fetched
+    FROM wanted"""

@@ -19,6 +19,7 @@ from tripkit.plans import daily
 from tripkit.plans import star_schema as ss
 from tripkit.schemas import DECLARED, MONEY, TRIP_KEY
 from tripkit.session import run_dir
+from tripkit.sources.manifest import usable_file
 from tripkit.sources.tables import read_table
 
 SPAN_START, SPAN_END = "2022-01-01 00:00:00", "2024-01-01 00:00:00"
@@ -370,3 +371,25 @@ def raw_trip_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.union_checks([
         raw_checks(read_table(spark, root, "yellow_trips"), "yellow_trips", "tpep_pickup_datetime"),
         raw_checks(read_table(spark, root, "green_trips"), "green_trips", "lpep_pickup_datetime")])
+
+
+def landing_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the rows landed per source file with the file catalogue.
+
+    One row per address that rows landed from or that the catalogue lists. Of
+    several catalogue entries for one address the latest listing counts.
+    ``finding`` is ``uncatalogued``, ``not_landed``, ``landed_unfetched`` (rows
+    landed though the catalogue says the file was not fetched and parsed) or ``ok``.
+    """
+    landed = (read_table(spark, root, "landing_trips").select("_source_url")
+              .unionByName(read_table(spark, root, "uploaded_trips").select("_source_url"))
+              .groupBy(F.col("_source_url").alias("source_uri")).agg(F.count(F.lit(1)).alias("n")))
+    entry = F.max(F.struct("listed_at", "file_id", "http_status", "parse_ok", "byte_size")).alias("entry")
+    listed = read_table(spark, root, "trip_files").groupBy(F.col("uri").alias("source_uri")).agg(entry)
+    both = landed.join(listed, "source_uri", "full").select(
+        "source_uri", F.coalesce("n", F.lit(0)).alias("rows_landed"), "entry.file_id", "entry.http_status",
+        "entry.parse_ok", "entry.byte_size")
+    return both.select(
+        "*", F.try_divide(F.col("byte_size").cast("double"), F.col("rows_landed")).alias("bytes_per_row"),
+        F.when(F.col("file_id").isNull(), "uncatalogued").when(F.col("rows_landed") == 0, "not_landed")
+        .when(~usable_file(), "landed_unfetched").otherwise("ok").alias("finding"))

@@ -152,3 +152,15 @@ def _raw_checks(table: str, pickup: str) -> str:
 
 RAW_TRIP_CHECKS = (_raw_checks("yellow_trips", "tpep_pickup_datetime") + " UNION ALL "
                    + _raw_checks("green_trips", "lpep_pickup_datetime"))
+
+LANDING_FILE_RECONCILIATION = """
+    WITH landed AS (SELECT _source_url AS source_uri, count(*) AS n
+                    FROM (SELECT _source_url FROM landing_trips UNION ALL SELECT _source_url FROM uploaded_trips)
+                    GROUP BY 1),
+    listed AS (SELECT * FROM trip_files
+               QUALIFY row_number() OVER (PARTITION BY uri ORDER BY listed_at DESC, file_id DESC) = 1)
+    SELECT coalesce(source_uri, uri) AS source_uri, coalesce(n, 0) AS rows_landed, file_id, http_status, parse_ok,
+           byte_size, byte_size / nullif(coalesce(n, 0), 0) AS bytes_per_row,
+           CASE WHEN file_id IS NULL THEN 'uncatalogued' WHEN n IS NULL THEN 'not_landed'
+                WHEN http_status = 200 AND parse_ok THEN 'ok' ELSE 'landed_unfetched' END AS finding
+    FROM landed FULL JOIN listed ON source_uri = uri"""

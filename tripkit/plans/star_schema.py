@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.columns import money, month_start, seconds_between, vendor_name
 from tripkit.operators import quality
-from tripkit.operators.sinks import replace_table
+from tripkit.operators.sinks import create_view, replace_table
 from tripkit.operators.transforms import (
     join_dimension,
     join_roles,
@@ -262,7 +262,7 @@ def star_schema_build(spark: SparkSession, root: str, workspace: str | None = No
     Writes the yellow and green staging tables and both dimensions, defines
     the unioned trips and the trip fact as views over the stored staging,
     records the accepted payment-code test for both staging tables, exposes
-    the report under its reporting name and returns it.
+    the report over that fact under its reporting name and returns it.
     """
     workspace = workspace or run_dir(spark, "star_schema_build")
     paths = {name: f"{workspace}/{name}" for name in
@@ -282,6 +282,4 @@ def star_schema_build(spark: SparkSession, root: str, workspace: str | None = No
     replace_table(quality.union_checks([quality.run_checks(yellow, "stg_yellow_trips", check),
                                         quality.run_checks(green, "stg_green_trips", check)]),
                   paths["test_results"])
-    return define_report_view(spark, f"{root.rstrip('/')}/yellow_trips.parquet",
-                              f"{root.rstrip('/')}/green_trips.parquet",
-                              f"{root.rstrip('/')}/taxi_zones.parquet")
+    return create_view(zone_revenue_by_month(fact), REPORT_VIEW)

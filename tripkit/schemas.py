@@ -65,6 +65,9 @@ TRIP_FILES = struct(
     ("attempts", INT), ("byte_size", LONG), ("parse_ok", BOOL), ("listed_at", TS),
 )
 
+# Contents of the listed files as text; line 1 is the header.
+TRIP_FILE_LINES = struct(("file_id", LONG), ("line_number", LONG), ("line", STRING))
+
 CSV_LINES = struct(("file_name", STRING), ("line_number", LONG), ("line", STRING))
 
 # Every stored table by name, as the loading jobs declare it.
@@ -75,7 +78,9 @@ DECLARED = {
     "taxi_zones": TAXI_ZONES,
     "payment_types": PAYMENT_TYPES,
     "landing_trips": LANDING,
+    "uploaded_trips": LANDING,
     "trip_files": TRIP_FILES,
+    "trip_file_lines": TRIP_FILE_LINES,
     "csv_lines": CSV_LINES,
 }
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.operators.sinks import (
+    clear_partitions,
     ensure_partitioned,
     existing_partitions,
     insert_partitions,
     materialize,
+    table_name_for,
 )
 from tripkit.operators.transforms import union_tagged
 from tripkit.plans import daily
@@ -147,6 +149,60 @@ def _partial_table(spark: SparkSession, location: str, partial_schema: T.StructT
     return ensure_partitioned(spark, location, schema, "batch_id")
 
 
+def current_partials(spark: SparkSession, table: str) -> DataFrame:
+    """The partial aggregates that count, each batch once.
+
+    A negative batch id ``~n`` marks a partition that holds everything up to
+    batch ``n``. The one reaching furthest counts, with the batches after it.
+    """
+    folded = min((int(b) for b in existing_partitions(spark, table, "batch_id")), default=0)
+    rows = spark.table(table)
+    return rows.where((F.col("batch_id") == folded) | (F.col("batch_id") > ~folded)) if folded < 0 else rows
+
+
+def compact_partials(spark: SparkSession, table: str, total: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold all stored batches of a partials table into one partition.
+
+    ``total`` sums partials per group. The folded partition appears whole or not
+    at all and from then on hides what it holds, so a stop at any point, or a
+    batch replayed later, neither loses nor repeats a batch. Run it between
+    batches; later ones add to the table as before.
+    """
+    ids = {int(b) for b in existing_partitions(spark, table, "batch_id")}
+    if not ids:
+        return
+    last = max(*ids, ~min(ids))
+    if ids != {~last}:
+        folded = materialize(spark, total(current_partials(spark, table)))
+        _store_partials(spark, folded, table, ~last)
+        clear_partitions(spark, table, "batch_id", [str(b) for b in sorted(ids - {~last})])
+
+
+def total_revenue(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("revenue_month", "service_type", "pu_location_id", "pickup_zone")
+            .agg(F.sum("revenue_monthly_total_amount").cast(MONEY).alias("revenue_monthly_total_amount"),
+                 F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips")))
+
+
+def total_demand(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("window_start", "window_end", "PULocationID")
+            .agg(F.sum("trips").cast("bigint").alias("trips")))
+
+
+def compact_stream_tables(spark: SparkSession, revenue_workspace: str, demand_workspace: str) -> DataFrame:
+    """Compact the stored tables of both jobs below and return their contents, one row per group."""
+    revenue, demand = (table_name_for(f"{w}/partials") for w in (revenue_workspace, demand_workspace))
+    compact_partials(spark, revenue, total_revenue)
+    compact_partials(spark, demand, total_demand)
+    return (total_revenue(current_partials(spark, revenue)).select(
+        F.lit("zone_revenue").alias("table_name"), F.col("revenue_month").cast("timestamp_ntz").alias("period_start"),
+        "pu_location_id", F.col("total_monthly_trips").alias("trips"),
+        F.col("revenue_monthly_total_amount").alias("revenue"))
+        .unionByName(total_demand(current_partials(spark, demand)).select(
+            F.lit("zone_demand").alias("table_name"), F.col("window_start").alias("period_start"),
+            F.col("PULocationID").alias("pu_location_id"), "trips", F.lit(None).cast(MONEY).alias("revenue"))))
+
+
 def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None = None,
                            source: str | None = None,
                            max_files_per_batch: int | None = None) -> DataFrame:
@@ -169,10 +225,7 @@ def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None
     run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
-    keys = ["revenue_month", "service_type", "pu_location_id", "pickup_zone"]
-    return (spark.table(table).groupBy(*keys)
-            .agg(F.sum("revenue_monthly_total_amount").cast(MONEY).alias("revenue_monthly_total_amount"),
-                 F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips")))
+    return total_revenue(current_partials(spark, table))
 
 
 def windowed_zone_demand(spark: SparkSession, root: str, workspace: str | None = None,
@@ -196,8 +249,7 @@ def windowed_zone_demand(spark: SparkSession, root: str, workspace: str | None =
     run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
-    return (spark.table(table).groupBy("window_start", "window_end", "PULocationID")
-            .agg(F.sum("trips").cast("bigint").alias("trips")))
+    return total_demand(current_partials(spark, table))
 
 
 # ------------------------------------------------------------ incremental file ingest

@@ -29,3 +29,10 @@ WINDOWED_ZONE_DEMAND = """
            time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
            PULocationID, count(*) AS trips
     FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+COMPACT_STREAM_TABLES = f"""
+    SELECT 'zone_revenue' AS table_name, CAST(revenue_month AS TIMESTAMP) AS period_start, pu_location_id,
+           total_monthly_trips AS trips, revenue_monthly_total_amount AS revenue
+    FROM ({STREAMING_ZONE_REVENUE})
+    UNION ALL
+    SELECT 'zone_demand', window_start, PULocationID, trips, NULL FROM ({WINDOWED_ZONE_DEMAND})"""
