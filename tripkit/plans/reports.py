@@ -8,6 +8,8 @@ task receives its rows one by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,7 +318,11 @@ def type_name(dtype) -> str:
     return {"timestamp_ntz": "timestamp", "timestamp": "timestamp with time zone"}.get(name, name)
 
 
-def table_summary(spark: SparkSession, root: str, tables=tuple(DECLARED)) -> DataFrame:
+SUMMARY_TABLES = ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_types",
+                  "landing_trips", "trip_files", "csv_lines")
+
+
+def table_summary(spark: SparkSession, root: str, tables: Sequence[str] = SUMMARY_TABLES) -> DataFrame:
     """Row count of each table and, per column, declared against stored type.
 
     Counts for all tables run as one job (a union of count aggregates); the
