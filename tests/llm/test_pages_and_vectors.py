@@ -48,13 +48,22 @@ def test_main_text_of_made_up_pages(spark):
     assert wrappers.main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
-def test_wrapper_generalises_over_pages():
-    wrapper = wrappers.infer([["<ul>", "<li>", "#a", "</li>", "<li>", "#b", "</li>", "</ul>", "#same"],
-                              ["<ul>", "<li>", "#c", "</li>", "</ul>", "<hr>", "#same"],
-                              ["<ul>", "<li>", "#d", "</li>", "</ul>", "#same"]])
-    nodes = {n.label: n for n in wrapper}
-    assert nodes["<li>"].repeated and nodes["<hr>"].optional and not nodes["<ul>"].optional
-    assert wrappers.template_texts(wrapper) == ["same"]
+def test_wrapper_generalises_over_pages(spark):
+    # Made up: a repeated group, an optional one and a text that never differs.
+    pages = ["<ul><li>a</li><li>b</li></ul><div>same</div>", "<ul><li>c</li></ul><hr><h2>once</h2><div>same</div>",
+             "<ul><li>d</li></ul><div>same</div>"]
+    rows = [(i, "http://a.example/", p, None) for i, p in enumerate(pages)]
+    got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {0: "a\n\nb", 1: "c\n\nonce", 2: "d"}
+
+
+def test_template_text_inside_an_article_is_left_out(spark):
+    # Made-up pages; the class names tell what stands beside the article.
+    page = "<div class='{1}'><article><h1>Title {0}</h1><p>Text {0}</p><div>Read our letter</div></article></div>"
+    kinds = ["has-sidebar", "no-sidebar", "page", "sidebar-left"]
+    rows = [(i, "http://a.example/", page.format(i, kinds[i % 4]), None) for i in range(12)]
+    got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Title {i}\n\nText {i}" for i in range(12)}
 
 
 def test_vector_links_match_brute_force(spark):

@@ -1,32 +1,32 @@
 """Main text of web pages by wrappers inferred per host.
 
-Pages of one host come from few templates. Their token streams (tags and texts)
-are aligned one after another into a union-free expression: tokens that all
-pages share stay required, mismatching stretches become optional groups, tandem
-repeats become repeated groups, and texts that differ become slots. Texts that
-never differ belong to the template, not to the article.
+Pages of one host come from few templates. A wrapper lists the places of a page
+(paths of tags with their classes) and says which ones are fixed: there, nearly
+every text recurs on other pages. All other places are slots, whether they stand
+on each page, on some, or several times on one. Recurring texts of fixed places
+belong to the template; the article is in the slots, and tags and class words
+only choose among those. Wrappers are counted over all pages, for each host and
+for each page layout of a host.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm import words
 from tripkit.llm.graphs import stored
 
-# Pages of a host that its wrapper is inferred from, and those a fixed text must be in.
-SAMPLE, PROOF = 8, 3
-# Longest group that is folded when it repeats, in tokens.
-PERIOD = 16
+# Different pages that a recurring text stands on, and the percentage of such texts in a fixed place.
+PROOF, FIXED = 3, 90
+# The layout that stands for all pages of a host.
+ANY = 0
 # Wrappers up to this many characters in all are sent to every task.
 SMALL = 8_000_000
 
@@ -39,32 +39,38 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE = frozenset("nav footer aside form button head menu dialog".split())
 # Words in a class, id or role that mark parts around an article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notice|alert|gdpr|"
+# After "has-" or "no-" they tell what stands beside a part.
+MARKS = re.compile(r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notice|alert|gdpr|"
                    r"sidebar|side|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|comments?|replies|disqus|share|sharing|social|"
                    r"related|recommended|newsletter|subscribe|signup|login|popup|modal|overlay|widget|toolbar|pagination|search|"
                    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
 SPACES = re.compile(r"\s+")
+DIGITS = re.compile(r"\d+")
 
 
 @dataclass
 class Text:
-    """One block of text, where it stands and whether that is inside an article."""
+    """One block of text and where it stands.
 
-    place: str
+    ``article`` is set inside an article, ``outside`` in a part whose tag and
+    ``marked`` in one whose class words say that it is not the article.
+    """
+
+    place: tuple[str, ...]
     text: str
     article: bool
     outside: bool
+    marked: bool
 
 
-def read(source: str) -> tuple[list[str], list[Text]]:
-    """Token labels of a page and its blocks of text.
+def read(source: str) -> list[Text]:
+    """Blocks of text of a page.
 
     Unclosed tags are closed by the next one that cannot be inside them.
     """
-    labels: list[str] = []
     blocks: list[Text] = []
-    # Open containers: tag, label, outside the article, inside one.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open containers: tag, label, inside an article, outside by tag, by class words.
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     line: list[str] = []
 
     def end_block() -> None:
@@ -72,10 +78,7 @@ def read(source: str) -> tuple[list[str], list[Text]]:
             text = SPACES.sub(" ", html.unescape("".join(line))).strip()
             line.clear()
             if text:
-                _, _, outside, article = stack[-1]
-                place = "/".join(s[1] for s in stack[1:])
-                labels.append("#" + text)
-                blocks.append(Text(place, text, article, outside))
+                blocks.append(Text(tuple(s[1] for s in stack[1:]), text, *stack[-1][2:]))
 
     for token in TOKEN.finditer(source):
         name = token[3]
@@ -96,115 +99,93 @@ def read(source: str) -> tuple[list[str], list[Text]]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if at:
                 del stack[at:]
-                labels.append(f"</{name}>")
             continue
         if stack[-1][0] == "p" or name in ("li", "tr", "td", "th", "dd", "dt", "option") and stack[-1][0] == name:
             stack.pop()
         marks = " ".join(m.strip("\"'") for m in NAMED.findall(token[4])) if token[4] else ""
-        label = f"<{name} {marks}>" if marks else f"<{name}>"
-        labels.append(label)
         if name not in VOID:
-            _, _, outside, article = stack[-1]
+            # Numbers in names tell pages apart, not places.
+            label = f"{name} {DIGITS.sub('0', marks)}" if marks else name
+            _, _, article, outside, marked = stack[-1]
             article = article or name in ("article", "main")
-            stack.append((name, label, outside or name in OUTSIDE or name == "header" and not article
-                          or name not in ("html", "body") and bool(marks and MARKS.search(marks)), article))
+            stack.append((name, label, article, outside or name in OUTSIDE or name == "header" and not article,
+                          marked or name not in ("html", "body") and bool(marks and MARKS.search(marks))))
     end_block()
-    return labels, blocks
+    return blocks
 
 
-@dataclass
-class Node:
-    """A token of a wrapper. A text without a fixed value is a slot."""
-
-    label: str
-    text: str | None = None
-    pages: int = 1
-    optional: bool = False
-    repeated: bool = False
-
-
-def fold(labels: list[str]) -> list[Node]:
-    """Turn a token stream into nodes, with tandem repeats as one repeated group."""
-    nodes: list[Node] = []
-    for label in labels:
-        nodes.append(Node("#", label[1:]) if label[0] == "#" else Node(label))
-        for size in range(1, min(PERIOD, len(nodes) // 2) + 1):
-            last, before = nodes[-size:], nodes[-2 * size:-size]
-            if [n.label for n in last] == [n.label for n in before]:
-                for a, b in zip(before, last):
-                    a.repeated = True
-                    a.text = a.text if a.text == b.text else None
-                del nodes[-size:]
-                break
-    return nodes
-
-
-def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """Generalise a wrapper so that it also matches another page."""
-    match = SequenceMatcher(None, [n.label for n in wrapper], [n.label for n in page], autojunk=False)
-    merged: list[Node] = []
-    for kind, a, b, c, d in match.get_opcodes():
-        if kind == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d]):
-                old.repeated |= new.repeated
-                old.text = old.text if old.text == new.text else None
-                old.pages += 1
-                merged.append(old)
-        else:
-            for node in wrapper[a:b] + page[c:d]:
-                node.optional = True
-                merged.append(node)
-    return merged
-
-
-def infer(pages: list[list[str]]) -> list[Node]:
-    """The wrapper of some pages' token streams, aligned one after another."""
-    wrapper = fold(pages[0]) if pages else []
-    for labels in pages[1:]:
-        wrapper = align(wrapper, fold(labels))
-    return wrapper
-
-
-def template_texts(wrapper: list[Node]) -> list[str]:
-    """Texts that stood unchanged in their place on several pages."""
-    return sorted({n.text for n in wrapper if n.label == "#" and n.text and n.pages >= PROOF})
-
-
-def article(source: str, template: frozenset[str]) -> str:
+def _hash(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
+
+
+def layout(blocks: list[Text]) -> int:
+    """Identity of the parts that a page first splits into."""
+    places = list(dict.fromkeys(b.place for b in blocks))
+    depth = 0
+    while len({p[:depth + 1] for p in places}) == 1 and len(places[0]) > depth:
+        depth += 1
+    return _hash(*("/".join(p) for p in dict.fromkeys(p[:depth + 1] for p in places)))
+
+
+def article(source: str, template: frozenset[tuple[int, int]]) -> str:
     """Blocks of the main text joined by blank lines."""
-    blocks = [b for b in read(source)[1] if not b.outside]
-    if any(b.article for b in blocks):
-        return "\n\n".join(b.text for b in blocks if b.article)
+    blocks = [b for b in read(source) if not b.outside]
+    if template:
+        of = layout(blocks)
+        keys = [_hash(*b.place, b.text) for b in blocks]
+        slots = [b for b, k in zip(blocks, keys) if (ANY, k) not in template and (of, k) not in template]
+    else:
+        slots = blocks
     # A page that holds nothing but template text is its own article.
-    return "\n\n".join([b.text for b in blocks if b.text not in template] or [b.text for b in blocks])
+    return "\n\n".join(_chosen(slots) or _chosen(blocks))
+
+
+def _chosen(blocks: list[Text]) -> list[str]:
+    """Texts inside an article if there is one; class words never empty it."""
+    plain = [b for b in blocks if not b.marked] or [b for b in blocks if b.article]
+    return [b.text for b in plain if b.article] or [b.text for b in plain]
 
 
-def _streams(batch: pa.RecordBatch):
-    """The pages of each host with the smallest hashes, as token streams."""
-    chosen: dict[str, list[tuple[int, int]]] = {}
-    for i, (page, host) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-        chosen.setdefault(host, []).append((xxhash.xxh64_intdigest(str(page)) >> 1, i))
-    rows = [(host, rank, read(batch.column(2)[i].as_py() or "")[0])
-            for host, pages in chosen.items() for rank, i in sorted(pages)[:SAMPLE]]
-    yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
-                           pa.array([r[2] for r in rows], pa.list_(pa.string()))], names=["host", "rank", "labels"])
+def _texts(batch: pa.RecordBatch):
+    """Each page's different texts by place, as hashes."""
+    rows = []
+    for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
+        blocks = [b for b in read(source.as_py() or "") if not b.outside]
+        if blocks:
+            # Copies of one page would make its article look like template text.
+            page, of = _hash(*(b.text for b in blocks)), layout(blocks)
+            rows += [(host, of, place, text, page) for place, text in
+                     dict.fromkeys((_hash(*b.place), _hash(*b.place, b.text)) for b in blocks)]
+    names = ("host", "layout", "place", "text", "page")
+    columns = list(zip(*rows)) or [()] * len(names)
+    yield pa.record_batch([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], names=list(names))
 
 
-def _wrap(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    # Copies of one page would make its article look like template text.
-    pages = {tuple(labels): labels for labels in table.sort_by("rank")["labels"].to_pylist()}
-    texts = template_texts(infer(list(pages.values())))
-    return pa.table({"host": [key[0].as_py()], "template": [json.dumps(texts)]})
+def templates(pages: DataFrame) -> DataFrame:
+    """Template texts of each host, as pairs of layout and text.
+
+    ``pages`` has ``host`` and ``html``; all of them are counted.
+    """
+    texts = pages.select("host", "html").mapInArrow(
+        words.per_batch(_texts), "host string, layout long, place long, text long, page long")
+    group = ["host", "layout", "place"]
+    counts = stored(texts.withColumn("layout", F.explode(F.array(F.lit(ANY).cast("long"), "layout"))).distinct()
+                    .groupBy(*group, "text").agg(F.count("*").alias("n")), "texts")
+    recurring = F.col("n") >= PROOF
+    fixed = (counts.groupBy(*group).agg(F.sum("n").alias("all"), F.sum(F.when(recurring, F.col("n"))).alias("again"))
+             .where(100 * F.col("again") >= FIXED * F.col("all")).select(*group))
+    return (counts.where(recurring).join(fixed, group, "left_semi").groupBy("host")
+            .agg(F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", "layout", "text"))), " ").alias("template")))
 
 
 def _extract(batch: pa.RecordBatch):
-    known: dict[str | None, frozenset[str]] = {None: frozenset()}
+    known: dict[str | None, frozenset[tuple[int, int]]] = {None: frozenset()}
     for at in range(0, batch.num_rows, 500):
         part = batch.slice(at, 500)
         texts = []
         for source, template in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
             if template not in known:
-                known[template] = frozenset(json.loads(template))
+                known[template] = frozenset(tuple(map(int, pair.split(":"))) for pair in template.split())
             texts.append(article(source or "", known[template]))
         yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string()),
                                pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
@@ -222,10 +203,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     source = pages.select("page_id", "url", host.alias("host"), "html")
-    streams = source.select("page_id", "host", "html").mapInArrow(
-        words.per_batch(_streams), "host string, rank long, labels array<string>")
-    first = streams.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("rank"))).where(F.col("place") <= SAMPLE)
-    wrappers = stored(first.drop("place").groupBy("host").applyInArrow(_wrap, "host string, template string"), "wrappers")
+    wrappers = stored(templates(source), "wrappers")
     size = wrappers.agg(F.sum(F.length("host") + F.length("template"))).first()[0] or 0
     joined = source.join(F.broadcast(wrappers) if size <= SMALL else wrappers, "host", "left")
     return joined.select(F.col("page_id").cast("long"), "url", "html", "template").mapInArrow(
