@@ -66,6 +66,15 @@ def test_template_text_inside_an_article_is_left_out(spark):
     assert got == {i: f"Title {i}\n\nText {i}" for i in range(12)}
 
 
+def test_rare_templates_of_a_large_host_are_learned(spark):
+    # Made-up pages: what is a menu in the rare layout is the article's place in the common one.
+    common = "<div id=top>Welcome</div><div id=body><p>Common {0}</p></div>"
+    rare = "<div id=body><p>Home</p><p>Contact</p></div><div id=story>Rare {0}</div><div id=end>All rights</div>"
+    rows = [(i, "http://a.example/", (rare if i % 50 == 7 else common).format(i), None) for i in range(300)]
+    got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Rare {i}" if i % 50 == 7 else f"Common {i}" for i in range(300)}
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(2)
     rows = random.normal(size=(300, 24))
