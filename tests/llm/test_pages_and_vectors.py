@@ -88,6 +88,24 @@ def test_vector_links_match_brute_force(spark):
     got = {r.vec_id: r for r in vectors.near_duplicates(frame).collect()}
     assert len(got) == len(listed) and all(got[i].n_links == 0 and got[i].kept for i in range(300, 306))
     found = sum(got[i].n_links for i in range(300))
-    assert 0.97 * near.sum() <= found <= near.sum()
+    assert found == near.sum()
     assert got[221].component_id == 220
     assert vectors.near_duplicates(frame.where("vec_id < 0")).count() == 0
+
+
+def test_every_link_is_found_across_cells(spark, monkeypatch):
+    # Pairs just above the limit, with small cells and tiles so that most lie apart.
+    monkeypatch.setattr(vectors, "CELL_ROWS", 20)
+    monkeypatch.setattr(vectors, "TILE", 150)
+    random = np.random.default_rng(5)
+    one, other = random.normal(size=(2, 600, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.concatenate((one, 0.9001 * one + np.sqrt(1 - 0.9001**2) * other, np.repeat(one[:1], 200, axis=0)))
+    near = rows @ rows.T >= 0.9
+    np.fill_diagonal(near, False)
+    frame = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_duplicates(frame).collect()}
+    assert [got[i].n_links for i in range(len(rows))] == near.sum(axis=1).tolist()
+    assert all(got[i + 600].component_id <= i for i in range(600))

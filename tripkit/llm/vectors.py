@@ -1,16 +1,13 @@
-"""Near-duplicate vectors by a pigeonhole join over subspaces.
+"""Near-duplicate vectors by an exact join over cells.
 
-Two unit vectors of cosine c lie at a squared distance of 2 - 2c. After a random
-rotation each vector is split into four blocks, so in at least one block the
-pair stays within a quarter of that budget. Each block joins the vectors that
-fall into or next to the same cell and keeps pairs within its budget; the whole
-vectors decide.
+Every unit vector lives in the cell of its nearest centre and visits each other
+cell that the triangle inequality cannot rule out for a close enough vector.
+Two vectors that are close enough therefore always meet. Clustered vectors visit
+few cells; evenly spread ones visit nearly all, and every pair is compared.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,21 +16,12 @@ from pyspark.sql import functions as F
 from tripkit.llm import words
 from tripkit.llm.graphs import components, stored
 
-BLOCKS = 4
-# Cells a vector joins in each block: its own and the next nearest ones. At a cosine of
-# exactly 0.9, where isotropic vectors are hardest to find, about 0.5% of pairs share none.
-NEAREST = 3
-FEWEST_CELLS, MOST_CELLS, CELL_ROWS = 16, 4096, 50
-# Rows of one cell that one task compares with each other.
+# Cells are sized for this many rows; their centres are held by every task.
+CELL_ROWS, MOST_CELLS = 4096, 4096
+# Rows of one cell that one task compares with as many others.
 TILE = 4096
 
 
-@lru_cache(maxsize=4)
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation."""
-    return np.linalg.qr(np.random.default_rng(3).normal(size=(size, size)))[0]
-
-
 def _unit(lists, width: int) -> np.ndarray:
     """Vectors as rows of length one, shorter ones padded with zeros."""
     rows = np.zeros((len(lists), width))
@@ -44,10 +32,6 @@ def _unit(lists, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _blocks(unit: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(unit @ rotation(unit.shape[1]), BLOCKS, axis=1)
-
-
 def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
     """Vectors none of which is close to another; one group of copies gives one centre."""
     kept: list[int] = []
@@ -57,19 +41,25 @@ def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
     return unit[kept]
 
 
-def _assign(width: int, centres: np.ndarray):
-    own = _blocks(centres)
+def _assign(width: int, centres: np.ndarray, cosine: float):
+    between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(2 - 2 * cosine)
+    number = np.arange(len(centres))
 
     def assign(batch: pa.RecordBatch):
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
-            found = []
-            for block, centre in zip(_blocks(_unit(part.column(1), width)), own):
-                far = (centre**2).sum(axis=1) - 2 * block @ centre.T
-                near = np.argpartition(far, NEAREST - 1, axis=1)[:, :NEAREST]
-                found.append(np.take_along_axis(near, np.take_along_axis(far, near, 1).argsort(axis=1), 1))
-            cells = pa.array(np.concatenate(found, axis=1).astype(np.int32).tolist(), pa.list_(pa.int32()))
-            yield pa.record_batch([*part.columns, cells], names=["vec_id", "embedding", "cells"])
+            near = _unit(part.column(1), width) @ centres.T
+            home = near.argmax(axis=1)
+            # A vector's distance to the plane between two centres is the least to any vector beyond it.
+            visits = near.max(axis=1)[:, None] - near <= reach * between[home] + 1e-9
+            # Of two cells whose vectors may be close, one receives the other's.
+            visits &= (number < home[:, None]) == ((number + home[:, None]) % 2 == 0)
+            visits[np.arange(len(home)), home] = True
+            ends = np.concatenate(([0], visits.sum(axis=1).cumsum())).astype(np.int32)
+            cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(visits)[1].astype(np.int32)))
+            yield pa.record_batch([*part.columns, pa.array(home.astype(np.int32)), cells],
+                                  names=["vec_id", "embedding", "home", "cells"])
     return words.per_batch(assign)
 
 
@@ -87,49 +77,31 @@ def _links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
 
 
 def _compare(width: int, cosine: float):
-    budget = (2 - 2 * cosine) / BLOCKS + 1e-9
+    # Single precision only discards; its error stays below this.
+    slack = 1e-6 + width * 1.2e-7
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        block, cell, low, high = (k.as_py() for k in key)
-        ids = table["vec_id"].to_numpy()
+        ids, left, home = (table[c].to_numpy() for c in ("vec_id", "left", "at_home"))
         lists = table["embedding"].combine_chunks()
         unit, sizes = _unit(lists, width), np.asarray(lists.value_lengths())
-        parts = _blocks(unit)
-        cells = np.array(table["cells"].to_pylist()).reshape(len(ids), BLOCKS, NEAREST)
-        salt, home = table["salt"].to_numpy(), cells[:, block, 0] == cell
-        ends: list[tuple[np.ndarray, np.ndarray]] = []
-        right = np.flatnonzero(salt == high)
-        for at in range(0, len(ids), 512):
-            left = np.flatnonzero(salt[at:at + 512] == low) + at
-            a, b = parts[block][left], parts[block][right]
-            near = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T <= budget
-            near &= home[left][:, None] | home[right]
-            if low == high:
-                near &= left[:, None] < right
+        single = unit.astype(np.float32)
+        rows, others = np.flatnonzero(left), np.flatnonzero(~left)
+        count, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        for at in range(0, len(rows), 256):
+            some = rows[at:at + 256]
+            near = single[some] @ single[others].T >= cosine - slack
+            # Two vectors at home here stand on both sides.
+            near &= ~home[others] | (ids[some][:, None] < ids[others])
             x, y = np.nonzero(near)
-            x, y = left[x], right[y]
+            x, y = some[x], others[y]
             keep = np.zeros(len(x), dtype=bool)
             for c in range(0, len(x), 20_000):
                 p, q = x[c:c + 20_000], y[c:c + 20_000]
                 keep[c:c + 20_000] = (np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine) & (sizes[p] == sizes[q])
             x, y = x[keep], y[keep]
-            # A pair that meets more than once counts in its first block and lowest cell.
-            first = np.full(len(x), BLOCKS)
-            lowest = np.zeros(len(x), dtype=np.int64)
-            for other in reversed(range(BLOCKS)):
-                mine, theirs = cells[x, other], cells[y, other]
-                options = [np.where((near == far[:, :1]).any(axis=1), far[:, 0], 1 << 40)
-                           for near, far in ((theirs, mine), (mine, theirs))]
-                meets = np.minimum(*options)
-                inside = ((parts[other][x] - parts[other][y])**2).sum(axis=1) <= budget
-                # The pair was found here, whatever rounding says of its distance.
-                take = (meets < 1 << 40) & (inside | (other == block))
-                first[take], lowest[take] = other, meets[take]
-            own = (first == block) & (lowest == cell)
-            ends.append((x[own], y[own]))
-        x, y = (np.concatenate(e) for e in zip(*ends))
-        count = np.bincount(np.concatenate((x, y)), minlength=len(ids))
-        label = _links(x, y, len(ids))
+            if len(x):
+                count += np.bincount(np.concatenate((x, y)), minlength=len(ids))
+                label = _links(np.concatenate((x, np.arange(len(ids)))), np.concatenate((y, label)), len(ids))
         linked = np.flatnonzero(count)
         return pa.table({"vec_id": ids[linked], "links": count[linked], "other": ids[label[linked]]})
     return compare
@@ -145,34 +117,38 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     or non-finite component link with nothing, nor do vectors of different
     lengths. An empty table gives no rows.
 
-    Cells are centred on a bounded sample of vectors; every vector is compared.
-    A cell with many rows is dealt out in tiles, each pair of tiles a task of its
-    own, and a tile returns link counts and one edge per vector, never its pairs.
+    Cells are centred on a bounded sample of vectors, which decides the cost but
+    not the result. A cell with many rows is dealt out in tiles, each pair of tiles
+    a task of its own, and a tile returns link counts and one edge per vector,
+    never its pairs.
     """
     value = F.col("embedding")
     usable = (value.isNotNull() & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(value, lambda x: x != 0))
-    source = vectors.select(F.col("vec_id").cast("long"), value.cast("array<double>").alias("embedding"))
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    source = vectors.select(F.col("vec_id").cast("long"), value.cast(f"array<{kind}>").alias("embedding"))
     valid = source.where(F.coalesce(usable, F.lit(False)))
     n, width = valid.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n:
         return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    wanted = min(max(n // CELL_ROWS, FEWEST_CELLS), MOST_CELLS)
+    wanted = min(-(-n // CELL_ROWS), MOST_CELLS)
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toArrow()
     centres = _apart(_unit(sample["embedding"].combine_chunks(), width), 2 * cosine - 1)
-    if len(centres) < NEAREST:
-        centres = np.concatenate([centres] * NEAREST)
-    placed = stored(valid.mapInArrow(_assign(width, centres), "vec_id long, embedding array<double>, cells array<int>"), "placed")
-    spread = placed.select("*", F.posexplode("cells").alias("at", "cell")).withColumn("block", F.expr(f"at div {NEAREST}"))
-    crowded = (spread.groupBy("block", "cell").count().where(F.col("count") > TILE)
-               .select("block", "cell", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")))
-    spread = (spread.join(crowded, ["block", "cell"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-              .withColumn("salt", F.expr("cast(pmod(xxhash64(vec_id), tiles) as int)"))
-              .withColumn("with", F.explode(F.expr("sequence(0, tiles - 1)")))
-              .select("block", "cell", F.least("salt", "with").alias("low"), F.greatest("salt", "with").alias("high"),
-                      "salt", "vec_id", "embedding", "cells"))
-    found = stored(spread.groupBy("block", "cell", "low", "high").applyInArrow(
+    placed = stored(valid.mapInArrow(_assign(width, centres, cosine),
+                                     f"vec_id long, embedding array<{kind}>, home int, cells array<int>"), "placed")
+    spread = placed.select("vec_id", "embedding", "home", F.explode("cells").alias("cell"))
+    at_home = F.col("home") == F.col("cell")
+    # One row per cell.
+    tiles = (spread.groupBy("cell").agg(F.ceil(F.count_if(at_home) / TILE).cast("int").alias("rows"),
+                                        F.ceil(F.count("*") / TILE).cast("int").alias("columns")).where("rows > 0"))
+    spread = spread.withColumn("at_home", at_home).join(F.broadcast(tiles), "cell")
+    salt = lambda n: F.expr(f"cast(pmod(xxhash64(vec_id), {n}) as int)")
+    every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
+    sides = [side.select("cell", "row", "column", "vec_id", "embedding", "at_home", F.lit(left).alias("left")) for left, side in (
+        (True, spread.where("at_home").withColumn("row", salt("rows")).withColumn("column", every("columns"))),
+        (False, spread.withColumn("column", salt("columns")).withColumn("row", every("rows"))))]
+    found = stored(sides[0].unionByName(sides[1]).groupBy("cell", "row", "column").applyInArrow(
         _compare(width, cosine), "vec_id long, links long, other long"), "found")
     part = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
