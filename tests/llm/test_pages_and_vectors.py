@@ -109,3 +109,15 @@ def test_every_link_is_found_across_cells(spark, monkeypatch):
     got = {r.vec_id: r for r in vectors.near_duplicates(frame).collect()}
     assert [got[i].n_links for i in range(len(rows))] == near.sum(axis=1).tolist()
     assert all(got[i + 600].component_id <= i for i in range(600))
+
+
+def test_links_between_two_cells_are_found(spark, monkeypatch):
+    # All vectors lie around two directions; each one in the middle links to both sides.
+    monkeypatch.setattr(vectors, "CELL_ROWS", 10)
+    angles = np.concatenate((np.zeros(30), np.full(5, np.arccos(0.97)), np.full(30, np.arccos(0.97) + np.arccos(0.901))))
+    plane = np.linalg.qr(np.random.default_rng(8).normal(size=(64, 2)))[0]
+    rows = np.stack((np.cos(angles), np.sin(angles)), axis=1) @ plane.T
+    frame = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_duplicates(frame).collect()}
+    assert [got[i].n_links for i in range(65)] == [34] * 30 + [64] * 5 + [34] * 30
+    assert {r.component_id for r in got.values()} == {0}
