@@ -67,6 +67,16 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert minhash.near_duplicates(none).count() == 0
 
 
+def test_short_near_duplicates_are_all_found(spark):
+    # Made-up texts of ten words, each followed by itself with one more word: 6 of 7 shingles are shared.
+    rows = []
+    for i in range(0, 2000, 2):
+        text = " ".join(f"w{i}x{k}" for k in range(10))
+        rows += [(i, text), (i + 1, text + " more")]
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i in range(2000)}
+
+
 @pytest.mark.parametrize("size", [5, 35])
 def test_repeated_passages_match_brute_force(docs, none, size):
     words = {r.doc_id: WORD.findall(r.text or "") for r in docs.collect()}

@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document is the set of its distinct five-word shingles. 1024 minima per set
-give band keys for the candidate search and, cut to their lowest bit, a
+give band keys for the candidate search and, hashed to one bit each, a
 128-byte signature whose agreement, corrected for chance collisions, estimates
 the similarity. Estimates only discard pairs far below the threshold; every link
 is confirmed on the full sets.
@@ -30,6 +30,7 @@ TILE = 4096
 _random = np.random.default_rng(11)
 _FACTOR = (_random.integers(0, 2**31, MINIMA, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
+_BIT = words.mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
 _BAND = _random.integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 
 SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
@@ -59,12 +60,17 @@ def minima(found: np.ndarray) -> np.ndarray:
     return least
 
 
+def bits(least: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, independent between functions even if one shingle has many minima."""
+    return (words.mix(least ^ _BIT) & np.uint64(1)).astype(np.uint8)
+
+
 def _sketch(batch: pa.RecordBatch):
     ids = batch.column(0)
     for start, end, step in words.documents(batch, lower=True):
         sets = shingle_sets(step)
         least = np.stack([minima(s) for s in sets])
-        low = (least & np.uint32(1)).astype(np.uint8).reshape(len(sets), LANES, 64)
+        low = np.stack([bits(x) for x in least]).reshape(len(sets), LANES, 64)
         lanes = np.packbits(low, axis=2, bitorder="little").view(np.uint64)[:, :, 0]
         keys = words.mix((least[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
                           * _BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
