@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm import bpe, minhash, packing, preferences, quality_rules, recurrent, repeats, vectors, warc, wrappers
+from tripkit.llm import (
+    bpe,
+    lexical,
+    minhash,
+    mixture,
+    packing,
+    preferences,
+    quality_rules,
+    recurrent,
+    repeats,
+    vectors,
+    warc,
+    wrappers,
+)
 from tripkit.session import run_dir
 from tripkit.sources.tables import table_path
 
@@ -91,3 +104,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = recurrent.scores(_table(spark, root, "documents"), f"{fold} <> 2")
     return scored.select("doc_id", F.expr(f"{fold} = 2").alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rank all documents for every benchmark item; the best fifty each."""
+    return lexical.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), best=50)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mix the sources of all documents 3 : 1 : 2 into half as many words again."""
+    return mixture.mix(_table(spark, root, "documents"), weights=(3, 1, 2), percent=150, most=2)
