@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import matches_sql, rows_equal, spark_rows
 from tripkit.plans import daily
@@ -121,3 +122,38 @@ def test_conform_odd_values(spark):
     assert got[1].pickup_datetime is None and got[1].passenger_count == 4
     assert got[2].vendor_id is None and got[2].passenger_count is None
     assert got[2].pickup_datetime == dt.datetime(2022, 3, 2, 10, 0, 0, 500000)
+
+
+def test_daily_run_reads_only_the_days_of_its_window(spark, sf001, scratch):
+    daily.daily_trips_run(spark, sf001, workspace=scratch)
+    typed = daily.landed_trips(spark, sf001, f"{scratch}/landing")
+    scan = next(line for line in daily.stage_typed_window(typed)._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "FileScan" in line)
+    assert "pickup_date#" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    read = typed.where("pickup_date >= DATE'2022-03-01' and pickup_date <= DATE'2022-04-01'").inputFiles()
+    assert 0 < len(read) < len(typed.inputFiles()) / 5
+    # The checks were counted while writing and equal those of the whole jobs.
+    recorded = spark.table(daily.ensure_partitioned(spark, f"{scratch}/check_results", T.StructType(), "run_window"))
+    expected = daily.staging_quality_checks(spark, sf001).union(daily.report_quality_checks(spark, sf001))
+    rows_equal(spark_rows(recorded.drop("run_window")), spark_rows(expected))
+
+
+def test_checks_of_an_empty_window(spark, sf001, scratch):
+    assert daily.daily_trips_run(spark, sf001, "1999-01-01", "1999-01-02", scratch).count() == 0
+    recorded = spark.table(daily.ensure_partitioned(spark, f"{scratch}/check_results", T.StructType(), "run_window"))
+    assert {(r.observed, r.passed) for r in recorded.collect()} == {(0, True)}
+
+
+def test_typed_landing_adds_only_new_files(spark, scratch):
+    rows = _landing([("yellow", 1, f"2022-01-0{day} 10:00:00", 1, 1.0, 2.0, 10.0, 2.0, 12.0, "2022-02-01T00:00:00")
+                     for day in (1, 2, 2)] + [("green", 1, None, 1, 1.0, 2.0, 10.0, 2.0, 12.0, "2022-02-01T00:00:00")])
+    root = f"{scratch}/root"
+    for run in (1, 2):
+        spark.createDataFrame(rows, LANDING).write.mode("append").parquet(f"{root}/landing_trips.parquet")
+        for _ in range(2):
+            typed = daily.landed_trips(spark, root, f"{scratch}/store")
+            assert typed.count() == 4 * run
+    assert typed.where("pickup_date is null").count() == 2
+    staged = daily.staged_trips(spark, root, "2022-01-02 00:00:00", "2022-01-03 00:00:00", store=f"{scratch}/store")
+    plain = daily.staged_trips(spark, root, "2022-01-02 00:00:00", "2022-01-03 00:00:00")
+    rows_equal(spark_rows(staged), spark_rows(plain))

@@ -51,7 +51,8 @@ def test_replaying_a_month_changes_nothing(spark, sf001, scratch):
     first = spark_rows(daily.monthly_backfill_replay(spark, sf001, location=loc))
     table = daily.ensure_staging_table(spark, loc)
     landing = spark.read.parquet(f"{sf001}/landing_trips.parquet")
-    daily.replace_staging_window(spark, landing, table, "2022-03-01 00:00:00", "2022-04-01 00:00:00")
+    daily.replace_staging_window(spark, daily.stage_window(landing, "2022-03-01 00:00:00", "2022-04-01 00:00:00"), table,
+                                 "2022-03-01 00:00:00", "2022-04-01 00:00:00")
     rows_equal(spark_rows(spark.table(table).select(*daily.STAGED_COLUMNS)), first)
 
 

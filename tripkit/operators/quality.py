@@ -7,10 +7,10 @@ NULL passes every check except ``not_null``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 CHECK_COLUMNS = ["table_name", "column_name", "check_name", "observed", "expected", "passed"]
@@ -64,6 +64,26 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataF
     return out.withColumn("passed", F.col("observed") == F.col("expected")).select(*CHECK_COLUMNS)
 
 
+def watch_checks(df: DataFrame, table_name: str,
+                 checks: Sequence[Check]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count checks while ``df`` is written, instead of reading the stored rows again.
+
+    Write the first result, then call the second one for the rows that
+    :func:`run_checks` would give. ``unique`` can't be counted this way.
+    """
+    seen = Observation()
+    watched = df.observe(seen, *[c.observed.cast("bigint").alias(f"_c{i}") for i, c in enumerate(checks)])
+
+    def results() -> DataFrame:
+        counts = seen.get
+        # Spark may drop the counters together with an input that is empty.
+        observed = [counts.get(f"_c{i}", 0) for i in range(len(checks))]
+        return df.sparkSession.createDataFrame(
+            [(table_name, c.column, c.name, n, c.expected, n == c.expected) for c, n in zip(checks, observed)],
+            "table_name string, column_name string, check_name string, observed bigint, expected bigint, passed boolean")
+    return watched, results
+
+
 def union_checks(results: Sequence[DataFrame]) -> DataFrame:
     out = results[0]
     for r in results[1:]:

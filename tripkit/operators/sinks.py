@@ -74,17 +74,17 @@ def table_name_for(location: str) -> str:
 
 
 def ensure_partitioned(spark: SparkSession, location: str, schema: T.StructType,
-                       partition_col: str, name: str | None = None) -> str:
-    """Create the day-partitioned external table over ``location`` if absent.
+                       *partition_cols: str) -> str:
+    """Create the partitioned external table over ``location`` if absent.
 
     Partitions already in the folder are registered, so a table written by an
     earlier session is picked up as it is. Returns the catalog name.
     """
-    name = name or table_name_for(location)
+    name = table_name_for(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
+        by = ", ".join(f"`{c}`" for c in partition_cols)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({by}) LOCATION '{location}'")
         if _path_exists(spark, location):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name

@@ -3,7 +3,9 @@ with checks on both outputs.
 
 The landing table is append-only and holds every delivery of every monthly
 file, so a trip can arrive several times. Staging keeps the newest delivery
-of each trip key. Reports sum doubles through exact decimals, so their values
+of each trip key. Jobs that run again and again keep a typed copy of the landing
+table by pickup day: each run adds only the files that arrived since the last
+one and reads only the days of its window. Reports sum doubles through exact decimals, so their values
 do not depend on how rows were split into tasks.
 """
 
@@ -28,6 +30,7 @@ from tripkit.operators.sinks import (
 from tripkit.operators.transforms import in_window, keep_latest, lookup, top_k
 from tripkit.schemas import LANDING, TRIP_KEY
 from tripkit.session import run_dir
+from tripkit.sources.streams import run_available, table_stream
 from tripkit.sources.tables import read_table
 
 DEFAULT_START = "2022-03-01 00:00:00"
@@ -98,6 +101,12 @@ def stage_window(landing: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
     return latest_deliveries(windowed, keys).select(*STAGED_COLUMNS)
 
 
+def stage_typed_window(typed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """:func:`stage_window` over the rows of :func:`typed_landing`; reads only the window's days."""
+    windowed = in_window(typed, "pickup_datetime", start, end, STAGING_PARTITION)
+    return latest_deliveries(windowed).select(*STAGED_COLUMNS)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum of a double column, added exactly as decimal(38,9) and returned as a double."""
     col = F.col(c) if isinstance(c, str) else c
@@ -142,20 +151,25 @@ def daily_report(staged: DataFrame, payment_types: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS))
 
 
+def _staging_rules() -> list[quality.Check]:
+    return [quality.not_null("pickup_datetime"),
+            quality.custom("non_negative_total_amount", F.count_if(F.col("total_amount") < 0))]
+
+
 def staging_checks(staged: DataFrame, table_name: str = "staged_trips") -> DataFrame:
-    return quality.run_checks(staged, table_name, [
-        quality.not_null("pickup_datetime"),
-        quality.custom("non_negative_total_amount", F.count_if(F.col("total_amount") < 0)),
-    ])
+    return quality.run_checks(staged, table_name, _staging_rules())
 
 
 REPORT_MEASURES = ["total_passengers", "total_distance", "total_fare", "total_tips",
                    "total_revenue", "avg_fare", "avg_trip_distance", "avg_passengers"]
 
 
+def _report_rules() -> list[quality.Check]:
+    return [quality.positive("trip_count"), *[quality.non_negative(m) for m in REPORT_MEASURES]]
+
+
 def report_checks(report: DataFrame, table_name: str = "daily_trips_report") -> DataFrame:
-    return quality.run_checks(report, table_name, [
-        quality.positive("trip_count"), *[quality.non_negative(m) for m in REPORT_MEASURES]])
+    return quality.run_checks(report, table_name, _report_rules())
 
 
 def payment_checks(payment_types: DataFrame, table_name: str = "payment_types") -> DataFrame:
@@ -171,7 +185,13 @@ def payment_dimension(payment_types: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table root
 
-def _staged(spark: SparkSession, root: str, start, end) -> DataFrame:
+def _staged(spark: SparkSession, root: str, start, end, store: str | None = None) -> DataFrame:
+    """The window's staging, from the typed landing table in the folder ``store`` when given.
+
+    Without one the whole landing text is parsed, which suits a job that runs once.
+    """
+    if store:
+        return stage_typed_window(landed_trips(spark, root, store), start, end)
     return stage_window(read_table(spark, root, "landing_trips"), start, end)
 
 
@@ -184,30 +204,30 @@ def latest_trip_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_trips(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
-                 target: str | None = None) -> DataFrame:
+                 target: str | None = None, store: str | None = None) -> DataFrame:
     """Staging for the window, written as the staging table (fully replaced) and read back."""
     target = target or f"{run_dir(spark, 'staged_trips')}/staged_trips"
-    replace_table(_staged(spark, root, start, end), target)
+    replace_table(_staged(spark, root, start, end, store), target)
     return spark.read.parquet(target)
 
 
 def daily_trips_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
-                       target: str | None = None) -> DataFrame:
+                       target: str | None = None, store: str | None = None) -> DataFrame:
     """Daily report over the window's staging, written as the report table and read back."""
     target = target or f"{run_dir(spark, 'daily_trips_report')}/daily_trips_report"
-    report = daily_report(_staged(spark, root, start, end), read_table(spark, root, "payment_types"))
+    report = daily_report(_staged(spark, root, start, end, store), read_table(spark, root, "payment_types"))
     replace_table(report, target)
     return spark.read.parquet(target)
 
 
 def staging_quality_checks(spark: SparkSession, root: str, start=DEFAULT_START,
-                           end=DEFAULT_END) -> DataFrame:
-    return staging_checks(_staged(spark, root, start, end))
+                           end=DEFAULT_END, store: str | None = None) -> DataFrame:
+    return staging_checks(_staged(spark, root, start, end, store))
 
 
 def report_quality_checks(spark: SparkSession, root: str, start=DEFAULT_START,
-                          end=DEFAULT_END) -> DataFrame:
-    report = daily_report(_staged(spark, root, start, end), read_table(spark, root, "payment_types"))
+                          end=DEFAULT_END, store: str | None = None) -> DataFrame:
+    report = daily_report(_staged(spark, root, start, end, store), read_table(spark, root, "payment_types"))
     return report_checks(report)
 
 
@@ -230,9 +250,9 @@ def dim_payment_types(spark: SparkSession, root: str, target: str | None = None)
 
 
 def top_payment_types(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
-                      k: int = 10) -> DataFrame:
+                      k: int = 10, store: str | None = None) -> DataFrame:
     """The ``k`` payment names with the most staged trips in the window."""
-    named = with_payment_name(_staged(spark, root, start, end),
+    named = with_payment_name(_staged(spark, root, start, end, store),
                               read_table(spark, root, "payment_types"))
     return top_k(named, ["payment_type_name"], k)
 
@@ -252,14 +272,42 @@ def ensure_staging_table(spark: SparkSession, location: str) -> str:
     return ensure_partitioned(spark, location, schema, STAGING_PARTITION)
 
 
+LANDED_BATCH = "landed_batch"
+
+
+def typed_landing(spark: SparkSession, arrivals: DataFrame, store: str) -> DataFrame:
+    """Landed trips with their final types, stored by pickup day in the folder ``store``.
+
+    ``arrivals`` streams the files of a landing table. Every call types and adds those
+    that came since the last call; a batch that is repeated after a stop replaces
+    itself. The extraction time stays text.
+    """
+    def typed(landing: DataFrame) -> DataFrame:
+        return _with_day(_typed_landing(landing, F.col("extracted_at")), "pickup_datetime", STAGING_PARTITION)
+
+    def add(landing: DataFrame, batch: int) -> None:
+        rows = typed(landing).withColumn(LANDED_BATCH, F.lit(batch).cast("bigint"))
+        insert_partitions(spark, rows, table, STAGING_PARTITION, overwrite=True)
+
+    schema = typed(spark.createDataFrame([], LANDING)).withColumn(LANDED_BATCH, F.lit(0).cast("bigint")).schema
+    table = ensure_partitioned(spark, f"{store}/trips", schema, STAGING_PARTITION, LANDED_BATCH)
+    run_available(arrivals, add, f"{store}/seen_files")
+    return spark.table(table).drop(LANDED_BATCH)
+
+
+def landed_trips(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """:func:`typed_landing` of the landing table in ``root``."""
+    return typed_landing(spark, table_stream(spark, root, "landing_trips", LANDING), store)
+
+
 def _staged_schema_frame(spark: SparkSession) -> DataFrame:
     return stage_window(spark.createDataFrame([], LANDING))
 
 
-def replace_staging_window(spark: SparkSession, landing: DataFrame, table: str, start, end) -> None:
+def replace_staging_window(spark: SparkSession, staged: DataFrame, table: str, start, end) -> None:
     """Replace the window's rows of a stored staging table with fresh staging."""
-    staged = _with_day(stage_window(landing, start, end), "pickup_datetime", STAGING_PARTITION)
-    replace_window(spark, staged, table, "pickup_datetime", start, end, STAGING_PARTITION)
+    replace_window(spark, _with_day(staged, "pickup_datetime", STAGING_PARTITION), table,
+                   "pickup_datetime", start, end, STAGING_PARTITION)
 
 
 def staged_trips_incremental(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -268,14 +316,15 @@ def staged_trips_incremental(spark: SparkSession, root: str, start=DEFAULT_START
     """Replace only the window's rows of a stored staging table.
 
     The stored table starts as staging over ``[stored_start, stored_end)``
-    (when the location is new) and is partitioned by pickup day.
+    (when the location is new) and is partitioned by pickup day, as are the
+    typed landing rows it is staged from.
     """
     location = location or f"{run_dir(spark, 'staged_trips_incremental')}/staged_trips"
-    landing = read_table(spark, root, "landing_trips")
+    typed = landed_trips(spark, root, f"{location}_landing")
     table = ensure_staging_table(spark, location)
-    if spark.table(table).limit(1).count() == 0:
-        replace_staging_window(spark, landing, table, stored_start, stored_end)
-    replace_staging_window(spark, landing, table, start, end)
+    if spark.table(table).isEmpty():
+        replace_staging_window(spark, stage_typed_window(typed, stored_start, stored_end), table, stored_start, stored_end)
+    replace_staging_window(spark, stage_typed_window(typed, start, end), table, start, end)
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
@@ -294,30 +343,18 @@ def monthly_backfill_replay(spark: SparkSession, root: str, first_month: str = "
                             last_month: str = "2023-12", location: str | None = None) -> DataFrame:
     """Rebuild staging month by month with window replacement.
 
-    The landing text is typed once and stored by pickup day. Each month then
-    reads only its own days, keeps the newest delivery of each trip and replaces
-    its window in the stored staging table, in order.
+    The landing text is typed once (:func:`typed_landing`). Each month then reads
+    only its own days, keeps the newest delivery of each trip and replaces its
+    window in the stored staging table, in order.
     """
     location = location or f"{run_dir(spark, 'monthly_backfill_replay')}/staged_trips"
-    months = _months(first_month, last_month)
-    typed = typed_by_day(spark, read_table(spark, root, "landing_trips"), months[0][0], months[-1][1])
+    typed = landed_trips(spark, root, f"{location}_landing")
     table = ensure_staging_table(spark, location)
-    for start, end in months:
-        month = latest_deliveries(in_window(spark.table(typed), "pickup_datetime", start, end, STAGING_PARTITION))
-        replace_window(spark, _with_day(month, "pickup_datetime", STAGING_PARTITION), table,
-                       "pickup_datetime", start, end, STAGING_PARTITION)
+    for start, end in _months(first_month, last_month):
+        replace_staging_window(spark, stage_typed_window(typed, start, end), table, start, end)
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
-def typed_by_day(spark: SparkSession, landing: DataFrame, start, end) -> str:
-    """Store typed landing rows with ``start <= pickup < end`` by pickup day; returns the table."""
-    typed = in_window(_typed_landing(landing, F.col("extracted_at")), "pickup_datetime", start, end)
-    rows = _with_day(typed, "pickup_datetime", STAGING_PARTITION)
-    table = ensure_partitioned(spark, f"{run_dir(spark, 'typed_by_day')}/landing_trips", rows.schema, STAGING_PARTITION)
-    insert_partitions(spark, rows, table, STAGING_PARTITION, overwrite=True)
-    return table
-
-
 def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                     workspace: str | None = None) -> DataFrame:
     """The whole windowed job: stage, report, check, each stored output
@@ -327,21 +364,27 @@ def daily_trips_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
     window (replacing an earlier run's results for the same window) and never
     stop the job. Returns the report rows for the window.
     """
-    return run_window(spark, read_table(spark, root, "landing_trips"), read_table(spark, root, "payment_types"),
-                      start, end, workspace or run_dir(spark, "daily_trips_run"))
+    workspace = workspace or run_dir(spark, "daily_trips_run")
+    return run_window(spark, landed_trips(spark, root, f"{workspace}/landing"),
+                      read_table(spark, root, "payment_types"), start, end, workspace)
 
 
-def run_window(spark: SparkSession, landing: DataFrame, payments: DataFrame, start, end,
+def run_window(spark: SparkSession, typed: DataFrame, payments: DataFrame, start, end,
                workspace: str) -> DataFrame:
-    """:func:`daily_trips_run` over given landing rows, with its tables under ``workspace``."""
+    """:func:`daily_trips_run` over given typed landing rows, with its tables under ``workspace``.
+
+    Both outputs are checked while they are written.
+    """
     for bound in (start, end):
         if dt.datetime.fromisoformat(str(bound)).time() != dt.time(0):
             raise ValueError("report windows must start and end at midnight")
     staging = ensure_staging_table(spark, f"{workspace}/staged_trips")
-    replace_staging_window(spark, landing, staging, start, end)
+    fresh, staging_results = quality.watch_checks(stage_typed_window(typed, start, end), "staged_trips", _staging_rules())
+    replace_staging_window(spark, fresh, staging, start, end)
     staged = in_window(spark.table(staging), "pickup_datetime", start, end, STAGING_PARTITION)
 
-    report = daily_report(staged.select(*STAGED_COLUMNS), payments)
+    report, report_results = quality.watch_checks(daily_report(staged.select(*STAGED_COLUMNS), payments),
+                                                  "daily_trips_report", _report_rules())
     report_table = ensure_partitioned(spark, f"{workspace}/daily_trips_report",
                                       report.schema, REPORT_PARTITION)
     report_rows = materialize(spark, report.select(
@@ -350,17 +393,16 @@ def run_window(spark: SparkSession, landing: DataFrame, payments: DataFrame, sta
     day_end = dt.datetime.fromisoformat(str(end))
     _replace_days(spark, report_rows, report_table, day_start, day_end)
 
-    stored_report = spark.table(report_table).where(
-        (F.col(REPORT_PARTITION) >= F.lit(day_start.date()))
-        & (F.col(REPORT_PARTITION) < F.lit(day_end.date()))).select(*REPORT_COLUMNS)
-    checks = quality.union_checks([staging_checks(staged), report_checks(stored_report)])
+    checks = quality.union_checks([staging_results(), report_results()])
     window_label = f"{day_start.date().isoformat()}_{day_end.date().isoformat()}"
     checks_table = ensure_partitioned(
         spark, f"{workspace}/check_results",
         checks.withColumn("run_window", F.lit(window_label)).schema, "run_window")
     insert_partitions(spark, checks.withColumn("run_window", F.lit(window_label)),
                       checks_table, "run_window", overwrite=True)
-    return stored_report
+    return spark.table(report_table).where(
+        (F.col(REPORT_PARTITION) >= F.lit(day_start.date()))
+        & (F.col(REPORT_PARTITION) < F.lit(day_end.date()))).select(*REPORT_COLUMNS)
 
 
 def _replace_days(spark: SparkSession, rows: DataFrame, table: str, day_start, day_end) -> None:

@@ -26,12 +26,13 @@ from tripkit.operators.sinks import (
     write_jdbc,
 )
 from tripkit.operators.transforms import bounded_broadcast, conform_to, union_drifting
-from tripkit.plans.daily import run_window
+from tripkit.plans.daily import run_window, typed_landing
 from tripkit.plans.landing import stringify_temporals, to_snake_case
 from tripkit.schemas import GREEN_RAW, LANDING, YELLOW_RAW
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
 from tripkit.sources.files import header_layouts
+from tripkit.sources.streams import file_stream
 from tripkit.sources.tables import read_table
 
 PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
@@ -228,7 +229,8 @@ def files_to_daily_report(spark: SparkSession, root: str, start: str = "2022-01-
     trips = (to_snake_case(parsed).withColumnRenamed("uri", "_source_url")
              .withColumn("extracted_at", F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S.%f"))))
     append(conform_to(stringify_temporals(trips), LANDING), f"{workspace}/landing_trips")
-    return run_window(spark, spark.read.schema(LANDING).parquet(f"{workspace}/landing_trips"),
+    arrivals = file_stream(spark, f"{workspace}/landing_trips", LANDING)
+    return run_window(spark, typed_landing(spark, arrivals, f"{workspace}/landing"),
                       read_table(spark, root, "payment_types"), start, end, workspace)
 
 

@@ -22,45 +22,12 @@ from tripkit.plans import daily
 from tripkit.plans import star_schema as ss
 from tripkit.schemas import LANDING, MONEY, YELLOW_RAW
 from tripkit.session import run_dir
-from tripkit.sources.tables import read_table, table_path
+from tripkit.sources.streams import file_stream, run_available, table_stream
+from tripkit.sources.tables import read_table
 
 DAY = "pickup_date"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                name_glob: str | None = None, max_files: int | None = None,
-                recursive: bool = False) -> DataFrame:
-    """Stream the Parquet files of ``folder`` with a fixed schema (never inferred per file)."""
-    reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
-
-
-def _source(spark: SparkSession, root: str, table: str, schema: T.StructType,
-            source: str | None, max_files: int | None) -> DataFrame:
-    """The table's file or folder of files in ``root``, or every Parquet file under ``source`` when given."""
-    if source:
-        return file_stream(spark, source, schema, "*.parquet", max_files, recursive=True)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(path).isDirectory():
-        return file_stream(spark, table_path(root, table), schema, "*.parquet", max_files, recursive=True)
-    return file_stream(spark, root, schema, f"{table}.parquet", max_files)
-
-
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
-    """Process everything that has arrived, in micro-batches, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 # ------------------------------------------------------------ newest delivery per trip
 
 def _latest_schema(spark: SparkSession) -> T.StructType:
@@ -98,7 +65,7 @@ def streaming_latest_trips(spark: SparkSession, root: str, workspace: str | None
     """Keep the newest delivery per trip key current as landing files arrive."""
     workspace = workspace or run_dir(spark, "streaming_latest_trips")
     table = ensure_partitioned(spark, f"{workspace}/latest_trips", _latest_schema(spark), DAY)
-    run_available(_source(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
+    run_available(table_stream(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
                   lambda df, _: upsert_latest(spark, df, table), f"{workspace}/checkpoint")
     return spark.table(table).select(*daily.CONFORMED_COLUMNS)
 
@@ -131,7 +98,7 @@ def streaming_daily_report(spark: SparkSession, root: str, workspace: str | None
         rows = daily.daily_report(fresh, payments)
         insert_partitions(spark, materialize(spark, rows), report, "trip_date", overwrite=True)
 
-    run_available(_source(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
+    run_available(table_stream(spark, root, "landing_trips", LANDING, source, max_files_per_batch),
                   handle, f"{workspace}/checkpoint")
     return spark.table(report).select(*daily.REPORT_COLUMNS)
 
@@ -222,7 +189,7 @@ def streaming_zone_revenue(spark: SparkSession, root: str, workspace: str | None
 
     table = _partial_table(spark, f"{workspace}/partials",
                            partials(spark.createDataFrame([], YELLOW_RAW)).schema)
-    run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
+    run_available(table_stream(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
     return total_revenue(current_partials(spark, table))
@@ -246,7 +213,7 @@ def windowed_zone_demand(spark: SparkSession, root: str, workspace: str | None =
 
     table = _partial_table(spark, f"{workspace}/partials",
                            partials(spark.createDataFrame([], YELLOW_RAW)).schema)
-    run_available(_source(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
+    run_available(table_stream(spark, root, "yellow_trips", YELLOW_RAW, source, max_files_per_batch),
                   lambda df, bid: _store_partials(spark, partials(df), table, bid),
                   f"{workspace}/checkpoint")
     return total_demand(current_partials(spark, table))
