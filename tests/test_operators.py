@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.operators import sinks, transforms
 from tripkit.sources import files
@@ -24,8 +25,65 @@ def test_read_csv_binds_by_name_and_accepts_whole_floats(spark, scratch):
     b = files.read_csv(spark, f"{scratch}/in/b.csv.gz", st).collect()
     assert [tuple(r) for r in a] == [(1, 2.5, "Y"), (2, None, "N")]
     assert [tuple(r) for r in b] == [(3, 4.0, "N")]
-    view = files.external_table(spark, "csv_in", f"{scratch}/in/a.csv", st)
-    assert view.count() == 2
+
+
+def test_typed_csv_keeps_what_does_not_fit_from_stopping_the_job(spark, scratch):
+    path = f"{scratch}/odd.csv"
+    with open(path, "w") as fh:
+        fh.write("id,at\n99999999999999999999,2022-01-01 10:00:00\n2.00000000001,x\n7.0,\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+    assert [tuple(r) for r in files.read_csv(spark, path, schema).collect()] == [
+        (None, dt.datetime(2022, 1, 1, 10)), (None, None), (7, None)]
+    assert dict(files.read_csv(spark, path).dtypes)["at"] == "string"
+
+
+def test_inferred_csv_times_have_no_zone(spark, scratch):
+    path = f"{scratch}/times.csv"
+    with open(path, "w") as fh:
+        fh.write("at,name\n2022-01-01 10:00:00,NA\n2022-03-27 02:30:00,\"\"\n")
+    df = files.read_csv(spark, path)
+    assert dict(df.dtypes) == {"at": "timestamp_ntz", "name": "string"}
+    assert [r.name for r in df.collect()] == ["NA", ""]
+
+
+def test_seed_tells_null_empty_and_literal_texts_apart(spark, scratch):
+    texts = [None, "", "NA", 'a"b', '"', "a,b", "two\nlines", " padded ", "\\", '""', "null", "é"]
+    path = f"{scratch}/seed.csv"
+    with open(path, "w") as fh:
+        fh.write("name,id\n")
+        for i, text in enumerate(texts):
+            fh.write(("" if text is None else '"' + text.replace('"', '""') + '"') + f",{i}\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    assert {r.id: r.name for r in files.load_seed(spark, path, schema).collect()} == dict(enumerate(texts))
+
+
+def test_a_file_that_breaks_off_leaves_its_table(spark, scratch):
+    good, bad, target = f"{scratch}/good.csv.gz", f"{scratch}/bad.csv.gz", f"{scratch}/table"
+    with gzip.open(good, "wt") as fh:
+        fh.write("id\n" + "".join(f"{i * 7919 % 100003}\n" for i in range(20_000)))
+    with open(good, "rb") as whole, open(bad, "wb") as cut:
+        data = whole.read()
+        cut.write(data[:len(data) // 2])
+    url = "jdbc:derby:memory:broken;create=true"
+    for place in ({}, {"url": url}):
+        name = "held" if place else target
+        assert sinks.load_file(spark, good, name, **place)["status"] == "ok"
+        stats = sinks.load_file(spark, bad, name, **place)
+        assert (stats["status"], stats["rows_loaded"]) == ("failed", 0)
+    assert spark.read.parquet(target).count() == 20_000
+    ranges = sinks.read_jdbc(spark, url, "held", "id", tasks=5)
+    assert ranges.rdd.getNumPartitions() == 5 and ranges.count() == 20_000
+
+
+def test_database_rows_without_a_key_are_read_once(spark):
+    url = "jdbc:derby:memory:keys;create=true"
+    rows = spark.createDataFrame([(i if i % 3 else None, str(i)) for i in range(50)], "k long, v string")
+    sinks.replace_jdbc(rows, url, "keyed")
+    sinks.replace_jdbc(rows, url, "keyed")
+    assert sorted(r.V if hasattr(r, "V") else r.v for r in sinks.read_jdbc(spark, url, "keyed", "k", 4).collect()) == sorted(
+        str(i) for i in range(50))
+    sinks.replace_jdbc(rows.limit(0), url, "keyed")
+    assert sinks.read_jdbc(spark, url, "keyed", "k").count() == 0
 
 
 def test_seed_keeps_literal_na(spark, scratch):

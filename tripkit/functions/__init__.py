@@ -1,7 +1,6 @@
 """Column expressions evaluated in the JVM, plus the column-name rule for snake case."""
 
 from tripkit.functions.columns import (
-    first_non_null_column,
     money,
     month_start,
     ntz_literal,
@@ -10,14 +9,12 @@ from tripkit.functions.columns import (
     row_fingerprint,
     seconds_between,
     snake_case,
-    source_file_name,
     timestamp_text,
     to_int,
     vendor_name,
 )
 
 __all__ = [
-    "first_non_null_column",
     "money",
     "month_start",
     "ntz_literal",
@@ -26,7 +23,6 @@ __all__ = [
     "row_fingerprint",
     "seconds_between",
     "snake_case",
-    "source_file_name",
     "timestamp_text",
     "to_int",
     "vendor_name",

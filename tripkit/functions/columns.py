@@ -29,11 +29,6 @@ def vendor_name(vendor_id: Column | str) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_VENDOR))
 
 
-def source_file_name(service: Column | str, year: Column | str, month: Column | str) -> Column:
-    """``<service>_tripdata_<YYYY>-<MM>``, month zero-padded."""
-    return F.format_string("%s_tripdata_%04d-%02d", _col(service), _col(year), _col(month))
-
-
 def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's calendar month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
@@ -61,6 +56,11 @@ def round_half_even_int(c: Column | str) -> Column:
     return F.bround(_col(c), 0).try_cast("int")
 
 
+def whole_number(text: Column) -> Column:
+    """Text such as ``2`` or ``2.0`` to bigint; anything else, and what does not fit, is NULL."""
+    return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
 def to_int(c: Column | str) -> Column:
     """Integer codes to int; values outside the int range become NULL."""
     return _col(c).try_cast("int")
@@ -84,10 +84,6 @@ def ntz_literal(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def first_non_null_column(*cols: Column | str) -> Column:
-    return F.coalesce(*[_col(c) for c in cols])
-
-
 def timestamp_text(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when there is a fractional second."""
     ts = _col(c)

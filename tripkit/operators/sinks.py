@@ -15,7 +15,9 @@ import hashlib
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -398,14 +400,81 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
        .jdbc(url, table, properties=properties or {}))
 
 
-def load_file(spark: SparkSession, path: str, target: str) -> dict:
-    """Read one file by its suffix and replace ``target`` with its rows.
+def _run_sql(spark: SparkSession, url: str, *statements: str) -> None:
+    """Run statements on a database in one transaction."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        connection.setAutoCommit(False)
+        for sql in statements:
+            connection.createStatement().execute(sql)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
+def has_table(spark: SparkSession, url: str, table: str) -> bool:
+    """Whether the database at ``url`` has a table of this name."""
+    try:
+        spark.read.jdbc(url, f"(SELECT 1 AS n FROM {table} WHERE 1 = 0) t")
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
+def replace_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000) -> None:
+    """Replace a database table all at once.
+
+    The rows go to a side table first, which then takes the table's name in one
+    transaction. A stop at any point leaves the old table or the new one.
+    """
+    spark, side = df.sparkSession, f"{table}_incoming"
+    write_jdbc(df, url, side, batch_size)
+    rename = "RENAME TABLE {} TO {}" if url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+    drop = [f"DROP TABLE {table}"] if has_table(spark, url, table) else []
+    _run_sql(spark, url, *drop, rename.format(side, table))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, key: str, tasks: int = 16) -> DataFrame:
+    """Read a database table in several tasks, each a range of the number or date ``key``.
+
+    Rows without a key belong to the first range.
+    """
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    quoted = f'"{key}"'
+    low, high = reader.jdbc(url, f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) r").first()
+    if low is None:
+        return reader.jdbc(url, table)
+    return reader.format("jdbc").options(url=url, dbtable=table, partitionColumn=quoted, lowerBound=str(low),
+                                         upperBound=str(high), numPartitions=str(tasks)).load()
+
+
+def _take_file(spark: SparkSession, path: str, schema: T.StructType | None) -> tuple[DataFrame | None, int]:
+    """All rows of a file, copied to the shared folder, and their number; no frame if it can't be read."""
+    count = Observation()
+    try:
+        df, _ = read_any(spark, path, schema, line_breaks=True)
+        return materialize(spark, df.observe(count, F.count(F.lit(1)).alias("rows"))), count.get.get("rows", 0)
+    except (Py4JJavaError, PySparkException):
+        return None, 0
+
+
+def load_file(spark: SparkSession, path: str, target: str, schema: T.StructType | None = None,
+              url: str | None = None, batch_size: int = 100_000) -> dict:
+    """Replace a table with the rows of one file, read by its suffix.
 
-    Returns the source name, format, rows now in the target, seconds and status.
+    ``target`` is a folder, or a table of the database at ``url``. The file is read
+    whole before the target is touched: one that can't be read is reported as
+    ``failed`` and leaves the target as it was. A CSV file takes its types from
+    ``schema`` or, without one, from its values. Returns source name, format, rows
+    loaded, seconds and status.
     """
     started = time.monotonic()
-    df, fmt = read_any(spark, path)
-    replace_table(df, target)
-    rows = spark.read.parquet(target).count()
-    return {"source_name": path.rstrip("/").rsplit("/", 1)[-1], "file_format": fmt,
-            "rows_loaded": rows, "seconds": time.monotonic() - started, "status": "ok"}
+    rows, count = _take_file(spark, path, schema)
+    if rows is not None and url:
+        replace_jdbc(rows, url, target, batch_size)
+    elif rows is not None:
+        replace_table(rows, target)
+    return {"source_name": path.rstrip("/").rsplit("/", 1)[-1],
+            "file_format": "parquet" if path.lower().endswith(".parquet") else "csv",
+            "rows_loaded": count, "seconds": time.monotonic() - started, "status": "failed" if rows is None else "ok"}

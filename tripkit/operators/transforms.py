@@ -26,12 +26,6 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.count() <= row_limit else df
 
 
-def conform(df: DataFrame, spec: Sequence[tuple[str, Column | str]]) -> DataFrame:
-    """One projection: ``spec`` lists (output name, column or source name)."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name)
-                       for name, src in spec])
-
-
 def with_constants(df: DataFrame, **values) -> DataFrame:
     """Add literal columns; a value given as ``(None, "type")`` is a typed NULL."""
     cols = []

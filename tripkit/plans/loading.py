@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +18,24 @@ from tripkit.operators.sinks import (
     clear_partitions,
     ensure_partitioned,
     existing_partitions,
+    has_table,
     insert_partitions,
     land_raw,
     load_window,
+    load_file,
     materialize,
+    read_jdbc,
     replace_table,
     write_jdbc,
 )
 from tripkit.operators.transforms import bounded_broadcast, conform_to, union_drifting
 from tripkit.plans.daily import run_window, typed_landing
 from tripkit.plans.landing import stringify_temporals, to_snake_case
-from tripkit.schemas import GREEN_RAW, LANDING, YELLOW_RAW
+from tripkit.plans.star_schema import build_star_schema
+from tripkit.schemas import GREEN_RAW, LANDING, TAXI_ZONES, YELLOW_RAW
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
-from tripkit.sources.files import header_layouts
+from tripkit.sources.files import header_layouts, load_seed
 from tripkit.sources.streams import file_stream
 from tripkit.sources.tables import read_table
 
@@ -158,13 +162,13 @@ DERBY_MEMORY_URL = "jdbc:derby:memory:tripkit;create=true"
 
 def export_trips_jdbc(spark: SparkSession, root: str, url: str = DERBY_MEMORY_URL,
                       table: str = "yellow_trips", batch_size: int = 100_000) -> DataFrame:
-    """Write raw yellow trips to a database table (recreated) in batches; read it back.
+    """Write raw yellow trips to a database table (recreated) in batches; read it back by ranges of pickup zones.
 
     The default URL is an in-process Derby database, private to this JVM.
     """
     raw = read_table(spark, root, "yellow_trips")
     write_jdbc(raw, url, table, batch_size)
-    back = spark.read.option("preferTimestampNTZ", "true").jdbc(url, table)
+    back = read_jdbc(spark, url, table, "PULocationID")
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in raw.schema.fields])
 
 
@@ -275,6 +279,46 @@ def load_database_from_mirrors(spark: SparkSession, root: str, url: str = DERBY_
                         F.when(F.col("sound"), "ok").otherwise("failed").alias("status"))
 
 
+def load_files_to_database(spark: SparkSession, files: Mapping[str, tuple[str, T.StructType]],
+                           url: str = DERBY_MEMORY_URL, batch_size: int = 100_000) -> DataFrame:
+    """Replace one database table per file and report each load.
+
+    ``files`` maps table names to a file and its layout. A file that can't be read is
+    reported as ``failed``, leaves its table as it was and doesn't stop the run.
+    ``rows_in_table`` counts the table after the load.
+    """
+    report = []
+    for table, (path, schema) in files.items():
+        stats = load_file(spark, path, table, schema, url, batch_size)
+        held = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) c").first()[0] if has_table(spark, url, table) else 0
+        report.append((table, stats["status"], stats["rows_loaded"], int(held), stats["seconds"]))
+    return spark.createDataFrame(report, "table_name string, status string, rows_loaded bigint, rows_in_table bigint, "
+                                         "seconds double")
+
+
+def warehouse_from_csv(spark: SparkSession, trip_files: Mapping[str, str], zones_file: str,
+                       first_month: str = "2022-01", last_month: str = "2023-12",
+                       workspace: str | None = None) -> DataFrame:
+    """Build the whole warehouse from text files, up to the monthly zone revenue.
+
+    ``trip_files`` maps each service to a pattern of its CSV files, which may order
+    their columns differently. They are read as one external table and parsed once; rejected
+    lines stay in ``<service>_lines`` with outcome ``quarantine``. The months load
+    into a day-partitioned table per service, zones come from a typed seed, and the
+    star schema is built over both. A rerun gives the same rows.
+    """
+    workspace = workspace or run_dir(spark, "warehouse_from_csv")
+    months = months_between(first_month, last_month)
+    raw = {}
+    for service, schema in (("yellow", YELLOW_RAW), ("green", GREEN_RAW)):
+        lines = f"{workspace}/{service}_lines"
+        _store_outcomes(csv_text.trip_files_table(spark, f"{service}_files", trip_files[service]), lines)
+        parsed = spark.read.parquet(lines).where("outcome = 'parsed'").select(*schema.names)
+        raw[service] = spark.table(backfill_service(spark, parsed, PICKUP[service], f"{workspace}/{service}_trips", months))
+    replace_table(load_seed(spark, zones_file, TAXI_ZONES), f"{workspace}/taxi_zones")
+    return build_star_schema(spark, raw["yellow"], raw["green"], spark.read.parquet(f"{workspace}/taxi_zones"), workspace)
+
+
 def ingest_trips(spark: SparkSession, root: str, services: Sequence[str] = ("yellow", "green"),
                  start: str = "2022-01-01", end: str = "2023-12-31",
                  run_time: dt.datetime | None = None) -> DataFrame:

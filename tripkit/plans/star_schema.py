@@ -219,7 +219,7 @@ REPORT_VIEW = "monthly_revenue_per_location"
 _STAGED_SQL = """
     SELECT pickup_datetime, CAST(PULocationID AS BIGINT) AS pu_location_id,
            CAST(DOLocationID AS BIGINT) AS do_location_id,
-           CAST(total_amount AS DECIMAL(38,9)) AS total_amount, '{service}' AS service_type
+           try_cast(total_amount AS DECIMAL(38,9)) AS total_amount, '{service}' AS service_type
     FROM (SELECT {prefix}_pickup_datetime AS pickup_datetime, PULocationID, DOLocationID,
                  total_amount, VendorID FROM parquet.`{path}`)
     WHERE VendorID IS NOT NULL"""
@@ -257,23 +257,29 @@ def monthly_revenue_per_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """The whole star-schema job, a full refresh on every run.
+    """The whole star-schema job over the raw tables under ``root``; see :func:`build_star_schema`."""
+    return build_star_schema(spark, read_table(spark, root, "yellow_trips"), read_table(spark, root, "green_trips"),
+                             read_table(spark, root, "taxi_zones"), workspace or run_dir(spark, "star_schema_build"))
+
+
+def build_star_schema(spark: SparkSession, yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
+                      workspace: str) -> DataFrame:
+    """Build every table of the star schema under ``workspace``, a full refresh on every run.
 
     Writes the yellow and green staging tables and both dimensions, defines
     the unioned trips and the trip fact as views over the stored staging,
     records the accepted payment-code test for both staging tables, exposes
     the report over that fact under its reporting name and returns it.
     """
-    workspace = workspace or run_dir(spark, "star_schema_build")
     paths = {name: f"{workspace}/{name}" for name in
              ("stg_yellow_trips", "stg_green_trips", "dim_zones", "dim_vendors", "test_results")}
-    replace_table(stage_yellow(read_table(spark, root, "yellow_trips")), paths["stg_yellow_trips"])
-    replace_table(stage_green(read_table(spark, root, "green_trips")), paths["stg_green_trips"])
+    replace_table(stage_yellow(yellow_raw), paths["stg_yellow_trips"])
+    replace_table(stage_green(green_raw), paths["stg_green_trips"])
     yellow = spark.read.parquet(paths["stg_yellow_trips"])
     green = spark.read.parquet(paths["stg_green_trips"])
     unioned = union_trips(yellow, green)
     unioned.createOrReplaceTempView("trips_unioned")
-    replace_table(zone_dimension(read_table(spark, root, "taxi_zones")), paths["dim_zones"])
+    replace_table(zone_dimension(zones), paths["dim_zones"])
     replace_table(vendor_dimension(unioned), paths["dim_vendors"])
     fact = trip_fact(unioned, spark.read.parquet(paths["dim_zones"]),
                      spark.read.parquet(paths["dim_vendors"]))
