@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,7 @@ from tripkit.plans.star_schema import build_star_schema
 from tripkit.schemas import GREEN_RAW, LANDING, TAXI_ZONES, YELLOW_RAW
 from tripkit.session import run_dir
 from tripkit.sources import csv_text, manifest
-from tripkit.sources.files import header_layouts, load_seed
+from tripkit.sources.files import first_lines, header_layouts, load_seed
 from tripkit.sources.streams import file_stream
 from tripkit.sources.tables import read_table
 
@@ -342,6 +344,120 @@ def ingest_trips(spark: SparkSession, root: str, services: Sequence[str] = ("yel
         "extracted_at", F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S.%f")))
 
 
+# Tries until a file that does not answer is given up.
+TRIES = 3
+
+
+# Rows of some files, with the addresses of those that are complete.
+_Read = tuple[DataFrame, list[str]]
+
+
+def _read_apart(files: list[str], read: Callable[[list[str]], _Read]) -> list[_Read]:
+    """Results of ``read`` over the files that can be read.
+
+    All are read together. After a failure both halves are read on their own, until
+    the broken files are alone.
+    """
+    if not files:
+        return []
+    try:
+        return [read(files)]
+    except (Py4JJavaError, PySparkException):
+        if len(files) == 1:
+            return []
+    half = len(files) // 2
+    return _read_apart(files[:half], read) + _read_apart(files[half:], read)
+
+
+def land_files_with_retries(spark: SparkSession, files: DataFrame, landing: str,
+                            run_time: dt.datetime | None = None) -> DataFrame:
+    """Land the first sound file of every (taxi_type, period, chunk); one row per file tried.
+
+    ``files`` is a file catalogue whose ``read_from`` says where a fetched copy lies.
+    Mirrors are tried by ``mirror_rank``, then ``file_id``. A file answers on try
+    number ``attempts``, or is given up after ``TRIES`` (``no_answer``); one that
+    answers with another status than 200 is ``unavailable``; one that breaks off, has no
+    header or a line that does not parse is ``unreadable``. Then the next mirror is
+    tried. Only whole files are ``landed``: their rows are appended to the landing table
+    with run time, address and service. If no file lands the run fails.
+
+    The catalogue, one row per file, is held by the driver. Every pass reads the next
+    file of all open chunks together, so there are as many passes as mirrors.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    chunks: dict[tuple, list] = {}
+    for row in files.orderBy("mirror_rank", "file_id").collect():
+        chunks.setdefault((row.taxi_type, row.period, row.chunk), []).append(row)
+    tried, landed_any = [], False
+
+    def settle(file, outcome: str, rows: int = 0) -> None:
+        tried.append((file.file_id, min(max(file.attempts or 1, 1), TRIES), outcome, rows))
+
+    while chunks:
+        reading = {}
+        for chunk, mirrors in list(chunks.items()):
+            while mirrors:
+                file = mirrors.pop(0)
+                if file.http_status is None or (file.attempts or 1) > TRIES:
+                    settle(file, "no_answer")
+                elif file.http_status != 200:
+                    settle(file, "unavailable")
+                else:
+                    reading[chunk] = file
+                    break
+            else:
+                del chunks[chunk]
+        for service in sorted({f.taxi_type for f in reading.values()}):
+            sound = _land_sound(spark, [f for f in reading.values() if f.taxi_type == service], landing, run_time)
+            for chunk, file in reading.items():
+                if file.taxi_type == service:
+                    settle(file, *(("landed", sound[file.file_id]) if file.file_id in sound else ("unreadable",)))
+                    if file.file_id in sound:
+                        landed_any = True
+                        del chunks[chunk]
+    if not landed_any:
+        raise manifest.NoFilesAvailable("no file could be fetched and read")
+    outcomes = spark.createDataFrame(tried, "file_id bigint, tries int, outcome string, rows_landed bigint")
+    return files.join(outcomes, "file_id").select("file_id", "taxi_type", "period", "chunk", "mirror_rank", "file_format",
+                                                  "uri", "tries", "outcome", "rows_landed")
+
+
+def _land_sound(spark: SparkSession, files: list, landing: str, run_time: dt.datetime) -> dict[int, int]:
+    """Append the rows of one service's sound files to the landing table; number of rows by file."""
+    by_path = {_qualified(spark, f.read_from): f for f in files}
+    tags = spark.createDataFrame([(path, f.file_id, f.uri, f.taxi_type) for path, f in by_path.items()],
+                                 "_path string, file_id long, _source_url string, taxi_type string")
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        path = F.regexp_replace("file_name", ":///", ":/")
+        return materialize(spark, rows.withColumn("_path", path).join(bounded_broadcast(tags), "_path"))
+
+    def read_text(paths: list[str]) -> _Read:
+        rows = tagged(csv_text.read_trip_files(spark, paths))
+        return rows, [row.path.replace(":///", ":/") for row in first_lines(spark, paths).collect()]
+
+    def read_parquet(paths: list[str]) -> _Read:
+        rows = spark.read.option("mergeSchema", "true").parquet(*paths)
+        return (tagged(rows.select("*", F.col("_metadata.file_path").alias("file_name"), F.lit(False).alias("rejected"))),
+                [_qualified(spark, path) for path in paths])
+
+    found = (_read_apart([f.read_from for f in files if f.file_format != "parquet"], read_text)
+             + _read_apart([f.read_from for f in files if f.file_format == "parquet"], read_parquet))
+    if not found:
+        return {}
+    rows = union_drifting([frame for frame, _ in found])
+    sound = {by_path[path].file_id: 0 for _, complete in found for path in complete}
+    for row in rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("rejected").alias("bad")).collect():
+        if row.bad:
+            sound.pop(row.file_id, None)
+        else:
+            sound[row.file_id] = row.n
+    kept = rows.where(F.col("file_id").isin(list(sound))).withColumn(
+        "extracted_at", F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S.%f")))
+    append(conform_to(stringify_temporals(to_snake_case(kept)), LANDING), landing)
+    return sound
+
+
 def ingest_files(spark: SparkSession, plan: DataFrame, landing_path: str,
                  landing_schema: T.StructType | None = None) -> int:
     """Read every ``loaded`` file of a fetch plan and append its rows to the landing table.
