@@ -66,6 +66,22 @@ def test_template_text_inside_an_article_is_left_out(spark):
     assert got == {i: f"Title {i}\n\nText {i}" for i in range(12)}
 
 
+def test_headings_that_recur_inside_articles_stay(spark):
+    # Made-up recipes with the same headings on every page, with and without an article tag.
+    for opened, closed in (("<article>", "</article>"), ("<div id=text>", "</div>")):
+        page = ("<div id=top><h3>Our kitchen</h3></div>" + opened + "<header class='entry-header'><h1>Dish {0}</h1></header>"
+                "<h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Cook {0}</p><h4>Read on</h4>" + closed)
+        rows = [(i, "http://a.example/", page.format(i), None) for i in range(12)]
+        got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+        assert got == {i: f"Dish {i}\n\nIngredients\n\n{i} eggs\n\nMethod\n\nCook {i}" for i in range(12)}
+
+
+def test_quotes_in_tags():
+    # Made-up tags: values that hold ">" and quotes that are never closed.
+    for tag in ("<p title='a > b'>", '<p title="it\'s > x" id=a>', '<p title="open>', "<p title='open>", '<p a="x"b>', "<p title=it's>"):
+        assert wrappers.article(tag + "one</p><p class=\"b\">two 'q' \"r\"</p>", frozenset()) == "one\n\ntwo 'q' \"r\"", tag
+
+
 def test_rare_templates_of_a_large_host_are_learned(spark):
     # Made-up pages: what is a menu in the rare layout is the article's place in the common one.
     common = "<div id=top>Welcome</div><div id=body><p>Common {0}</p></div>"

@@ -4,8 +4,9 @@ Pages of one host come from few templates. A wrapper lists the places of a page
 (paths of tags with their classes) and says which ones are fixed: there, nearly
 every text recurs on other pages. All other places are slots, whether they stand
 on each page, on some, or several times on one. Recurring texts of fixed places
-belong to the template; the article is in the slots, and tags and class words
-only choose among those. Wrappers are counted over all pages, for each host and
+belong to the template, apart from headings between slots, which are the article's
+own ("Ingredients"); the article is in the slots, and tags and class words only
+choose among those. Wrappers are counted over all pages, for each host and
 for each page layout of a host.
 """
 
@@ -31,7 +32,9 @@ ANY = 0
 SMALL = 8_000_000
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|[^<]+|<", re.I | re.S)
+                   r"|<(/?)([a-z][a-z0-9-]*)("
+                   # Quoted values may hold ">"; a quote that is never closed ends with its tag.
+                   r"(?:[^>\"']|\"[^\"]*+\"(?=[\s/>])|'[^']*+'(?=[\s/>]))*+(?=>)|[^>]*+)>|<[!?/][^>]*>|[^<]+|<", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Tags that run inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -44,6 +47,9 @@ MARKS = re.compile(r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:
                    r"sidebar|side|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|comments?|replies|disqus|share|sharing|social|"
                    r"related|recommended|newsletter|subscribe|signup|login|popup|modal|overlay|widget|toolbar|pagination|search|"
                    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Parts of the article itself, whatever their names end with.
+OWN = re.compile(r"\b(?:entry|post|article|story|content|recipe)[_-](?:header|head|title|side|notice)\b", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption".split())
 SPACES = re.compile(r"\s+")
 DIGITS = re.compile(r"\d+")
 
@@ -91,7 +97,7 @@ def read(source: str) -> list[Text]:
             if name in ("br", "wbr", "img", "input"):
                 line.append(" ")
             marks = NAMED.findall(token[4]) if not token[2] and token[4] else ()
-            if not any(MARKS.search(m.strip("\"'")) for m in marks) or name in VOID:
+            if not any(MARKS.search(OWN.sub("", m.strip("\"'"))) for m in marks) or name in VOID:
                 if not (token[2] and stack[-1][0] == name):
                     continue
         end_block()
@@ -108,8 +114,10 @@ def read(source: str) -> list[Text]:
             label = f"{name} {DIGITS.sub('0', marks)}" if marks else name
             _, _, article, outside, marked = stack[-1]
             article = article or name in ("article", "main")
-            stack.append((name, label, article, outside or name in OUTSIDE or name == "header" and not article,
-                          marked or name not in ("html", "body") and bool(marks and MARKS.search(marks))))
+            others = OWN.sub("", marks)
+            stack.append((name, label, article,
+                          outside or name in OUTSIDE or name == "header" and not article and others == marks,
+                          marked or name not in ("html", "body") and bool(others and MARKS.search(others))))
     end_block()
     return blocks
 
@@ -130,20 +138,27 @@ def layout(blocks: list[Text]) -> int:
 def article(source: str, template: frozenset[tuple[int, int]]) -> str:
     """Blocks of the main text joined by blank lines."""
     blocks = [b for b in read(source) if not b.outside]
+    fixed = set()
     if template:
         of = layout(blocks)
         keys = [_hash(*b.place, b.text) for b in blocks]
-        slots = [b for b, k in zip(blocks, keys) if (ANY, k) not in template and (of, k) not in template]
-    else:
-        slots = blocks
+        fixed = {i for i, k in enumerate(keys) if (ANY, k) in template or (of, k) in template}
     # A page that holds nothing but template text is its own article.
-    return "\n\n".join(_chosen(slots) or _chosen(blocks))
-
-
-def _chosen(blocks: list[Text]) -> list[str]:
-    """Texts inside an article if there is one; class words never empty it."""
-    plain = [b for b in blocks if not b.marked] or [b for b in blocks if b.article]
-    return [b.text for b in plain if b.article] or [b.text for b in plain]
+    chosen = _chosen(blocks, [i for i in range(len(blocks)) if i not in fixed]) or _chosen(blocks, list(range(len(blocks))))
+    if chosen:
+        # Headings of the article recur on other pages too, but stand between texts that don't.
+        kept = set(chosen)
+        headings = [i for i in fixed if chosen[0] < i < chosen[-1] and HEADINGS.intersection(
+            part.split(" ", 1)[0] for part in blocks[i].place[-1:])]
+        chosen = sorted(kept.union(i for i in headings if not blocks[i].marked
+                                   and blocks[i].article == blocks[chosen[0]].article))
+    return "\n\n".join(blocks[i].text for i in chosen)
+
+
+def _chosen(blocks: list[Text], among: list[int]) -> list[int]:
+    """Blocks inside an article if there is one; class words never empty it."""
+    plain = [i for i in among if not blocks[i].marked] or [i for i in among if blocks[i].article]
+    return [i for i in plain if blocks[i].article] or plain
 
 
 def _texts(batch: pa.RecordBatch):
