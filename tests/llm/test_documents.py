@@ -145,13 +145,53 @@ def test_rule_measures_match_brute_force_and_labels_move_cutoffs(spark, docs, no
         covered = {i + k for i in range(len(w) - 2) if seen[tuple(w[i:i + 3])] > 1 for k in range(3)}
         lines = [x for x in text.split("\n") if WORD.search(x)]
         m = got[r.doc_id]
-        assert (m.n_words, m.word_chars, m.n_dup_lines, m.n_repeat_words) == (
-            len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(covered))
+        assert (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words) == (
+            len(w), sum(map(len, w)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_rules.verdicts(none, labels).count() == 0
     assert all(r.kept != r.base_failed for r in quality_rules.verdicts(docs, labels).collect())
 
 
+def test_every_language_gets_the_cutoffs_its_labels_prove(spark):
+    # Made-up texts in 70 languages; one has many more labels than the others.
+    from math import comb
+    rng = random.Random(8)
+    rows = []
+    for i in range(700):
+        lang = "big" if i < 240 else f"l{i % 69}"
+        text = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 9))) for _ in range(60))
+        rows.append((i, text + "#" * rng.randint(0, 40) + "\n same\n same" * rng.randint(0, 1), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = {i: int(i % 5 > 0) for i, *_ in rows if i % 7}
+    share, error = 0.9, 0.3
+    measured = {r.doc_id: r for r in quality_rules.measures(docs).collect()}
+    assert not any(r.base_failed for r in measured.values())
+
+    def values(r):
+        return (r.n_symbols * 10000 // r.word_chars, r.n_dup_lines * 10000 // r.n_lines,
+                r.n_repeat_words * 10000 // r.n_words, min(r.word_chars * 100 // r.n_words, 10000))
+    good = collections.defaultdict(list)
+    for i, _, lang in rows:
+        if labels.get(i):
+            good[lang].append(values(measured[i]))
+    limits, p = {}, share / 4
+    for lang, found in good.items():
+        n, total, most = len(found), 0.0, -1
+        for k in range(n + 1):
+            total += comb(n, k) * p**k * (1 - p)**(n - k)
+            if total > error / (4 * len(good)):
+                break
+            most = k
+        # The lowest cutoff that rejects at most as many good documents as proven.
+        limits[lang] = [min(c for c in {10000, *(v[rule] for v in found), *(v[rule] - 1 for v in found)}
+                            if sum(v[rule] > c for v in found) <= max(most, 0) and (c == 10000 or most >= 0)) for rule in range(4)]
+    verdicts = {r.doc_id: r.kept for r in quality_rules.verdicts(
+        docs, spark.createDataFrame(list(labels.items()), "doc_id long, quality int"), share, error).collect()}
+    assert len(good) == 70 and 0 < sum(not k for k in verdicts.values()) < 500
+    for i, _, lang in rows:
+        assert verdicts[i] == all(v <= c for v, c in zip(values(measured[i]), limits[lang])), i
+
+
 def test_allowed_rejections_are_exact(spark):
     from math import exp, lgamma, log
     for n in (1, 500, 3000, 40_000):

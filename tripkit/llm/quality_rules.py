@@ -10,10 +10,11 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.graphs import stored
+from tripkit.operators.transforms import bounded_broadcast
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -25,26 +26,22 @@ RULES = {
     "repeated_words": "n_repeat_words * 10000 div greatest(n_words, 1)",
     "long_words": "word_chars * 100 div greatest(n_words, 1)",
 }
-# Strata with most labelled documents get cutoffs of their own; others share one set.
-STRATA = 64
 
 
 def _repeated_words(words: Column) -> Column:
     """Words inside a three-word window that occurs more than once.
 
-    Window hashes are sorted with their positions in the low bits, so equal
-    windows lie side by side; the positions found are sorted again to count the
-    words they cover once each.
+    Window hashes are sorted with their positions, so equal windows lie side by
+    side; the positions found are sorted again to count the words they cover
+    once each.
     """
-    bits = 24
-    low = F.lit((1 << bits) - 1)
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(F.slice(words, F.lit(1), count), lambda _, i: F.shiftleft(F.xxhash64(
-        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long")))
+    windows = F.transform(F.slice(words, F.lit(1), count), lambda _, i: F.struct(F.xxhash64(
+        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.cast("long").alias("at")))
 
     def repeated(order: Column) -> Column:
-        key = lambda i: F.shiftright(F.get(order, i), bits)
-        return F.filter(order, lambda x, i: (F.shiftright(x, bits) == key(i - 1)) | (F.shiftright(x, bits) == key(i + 1)))
+        near = lambda i: F.get(order, i)["window"]
+        return F.filter(order, lambda x, i: (x["window"] == near(i - 1)) | (x["window"] == near(i + 1)))
 
     def covered(at: Column) -> Column:
         return F.aggregate(at, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
@@ -55,8 +52,7 @@ def _repeated_words(words: Column) -> Column:
         """Name an array once, so that it is not computed again for each use."""
         return F.get(F.transform(F.array(value), function), F.lit(0))
 
-    return bound(F.array_sort(windows), lambda order: covered(F.array_sort(
-        F.transform(repeated(order), lambda x: x.bitwiseAND(low)))))
+    return bound(F.sort_array(windows), lambda order: covered(F.sort_array(F.transform(repeated(order), lambda x: x["at"]))))
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -112,18 +108,16 @@ def cutoffs(measured: DataFrame, labels: DataFrame, share: float, error: float)
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     good = measured.where("not base_failed").join(good, "doc_id", "left_semi")
-    largest = good.groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(STRATA).select("stratum")
-    named = good.join(F.broadcast(largest.withColumn("own", F.lit(True))), "stratum", "left").select(
-        F.when(F.col("own"), F.col("stratum")).alias("stratum"),
-        F.explode(F.create_map(*(x for name, rule in RULES.items()
-                                 for x in (F.lit(name), F.least(F.expr(rule), F.lit(STEPS)))))).alias("rule", "value"))
+    named = good.select("stratum", F.explode(F.create_map(*(
+        x for name, rule in RULES.items() for x in (F.lit(name), F.least(F.expr(rule), F.lit(STEPS)))))).alias("rule", "value"))
     counts = named.groupBy("stratum", "rule", "value").agg(F.count("*").alias("n"))
     total = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("total"))
-    tests = (STRATA + 1) * len(RULES)
-    total = total.withColumn("most", allowed_rejections(F.col("total"), share / len(RULES), F.lit(error / tests)))
+    # One row is one cutoff to choose.
+    total = total.withColumn("error", error / F.count("*").over(Window.partitionBy()))
+    total = total.withColumn("most", allowed_rejections(F.col("total"), share / len(RULES), F.col("error")))
     # Of one stratum and rule there are at most 10,001 values.
     listed = counts.groupBy("stratum", "rule").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("values"))
-    both = total.alias("t").join(listed.alias("l"), F.expr("t.rule = l.rule and t.stratum <=> l.stratum"))
+    both = total.alias("t").join(listed.alias("l"), F.expr("t.rule = l.rule and t.stratum = l.stratum"))
     start = F.struct(F.lit(0).cast("long").alias("above"), F.lit(STEPS).cast("long").alias("cut"), F.lit(True).alias("going"))
     cut = F.aggregate("values", start, lambda s, x: F.when(
         s.going & (s.above + x.n <= F.col("most")),
@@ -145,19 +139,16 @@ def verdicts(docs: DataFrame, labels: DataFrame, share: float = 0.02, error: flo
     windows) is never kept. ``docs`` needs ``doc_id``, ``text`` and ``lang``,
     ``labels`` needs ``doc_id`` and ``quality``; other columns are ignored.
 
-    A NULL text has no words. NULL languages form a stratum of their own.
+    A NULL text has no words. NULL and empty languages form a stratum. In one without
+    good labelled documents only the base rules act.
     Repeated documents are judged each; without labels only the base rules act.
     """
     # Read twice; a filter on it must not reach into the expressions that count.
     measured = stored(measures(docs), "measures")
-    # At most STRATA + 1 rows, so sending them everywhere costs the same at any size.
-    limits = F.broadcast(cutoffs(measured, labels, share, error).withColumnRenamed("stratum", "of"))
-    own = limits.where("of is not null")
-    rest = limits.where("of is null").select(*(F.col(r).alias(f"rest_{r}") for r in RULES))
-    judged = measured.join(own, measured.stratum == own.of, "left").join(F.broadcast(rest), F.lit(True), "left")
+    limits = bounded_broadcast(cutoffs(measured, labels, share, error))
+    judged = measured.join(limits, "stratum", "left")
     fine = F.lit(True)
     for name, rule in RULES.items():
-        fine = fine & (F.least(F.expr(rule), F.lit(STEPS))
-                       <= F.coalesce(F.col(name), F.col(f"rest_{name}"), F.lit(STEPS)))
+        fine = fine & (F.least(F.expr(rule), F.lit(STEPS)) <= F.coalesce(F.col(name), F.lit(STEPS)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & fine).alias("kept"))
