@@ -223,12 +223,24 @@ def test_language_model_is_a_distribution_and_beats_counts(spark, docs, none):
                                   "doc_id long, text string")
     held_out = [r for r in recurrent.scores(texts, "doc_id % 5 <> 0").collect() if r.doc_id % 5 == 0]
     assert all(r.score > r.base_score for r in held_out)
-    rows = recurrent.scores(docs, "doc_id % 5 <> 0").collect()
-    assert all(r.score < 0 and r.n_known <= r.n_tokens for r in rows)
-    net = recurrent.Network.fresh()
-    assert np.allclose(np.exp(net.log_softmax(np.ones((3, recurrent.HIDDEN), np.float32))).sum(axis=1), 1, atol=1e-5)
-    sequences = [np.array([1, 2, 3] * 9), np.array([], dtype=int), np.array([5])]
-    together = recurrent.log_likelihoods(net, sequences, recurrent.CLASSES - 1)
-    alone = [recurrent.log_likelihoods(net, [s], recurrent.CLASSES - 1)[0] for s in sequences]
-    assert np.allclose(together, alone, atol=1e-4)
+    rows = {r.doc_id: r for r in recurrent.scores(docs, "doc_id % 5 <> 0").collect()}
+    tokens = {r.doc_id: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")) + [None] for r in docs.collect()}
+    counts = collections.Counter(t for i, found in tokens.items() if i % 5 for t in found)
+    total = sum(counts.values())
+    for i, found in tokens.items():
+        r = rows[i]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(counts[t] > 0 for t in found), total)
+        assert np.isclose(r.base_score, sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in found))
+        assert r.score < 0
+    # Every token has its probability, and documents don't disturb each other.
+    net = recurrent.Network.fresh(np.zeros(recurrent.CLASSES), np.zeros(recurrent.LISTED))
+    for layer in net.layers:
+        layer += np.random.default_rng(1).normal(size=layer.shape).astype(np.float32) / 4
+    every = np.arange(recurrent.END + 1)
+    h = np.tile(np.linspace(-1, 1, recurrent.HIDDEN, dtype=np.float32)[:, None], len(every))
+    assert np.isclose(np.exp(net.outputs(h, every)[0]).sum(), 1, atol=1e-4)
+    sequences = [np.array([1, 2, 3000 % recurrent.END] * 30), np.array([], dtype=int), np.array([5])]
+    together = recurrent.log_likelihoods(net, sequences)
+    alone = [recurrent.log_likelihoods(net, [s])[0] for s in sequences]
+    assert np.allclose(together, alone, atol=1e-3)
     assert recurrent.scores(none).count() == 0
