@@ -1,9 +1,13 @@
-"""Near-duplicate vectors by an exact join over cells.
+"""Near-duplicate vectors by a pigeonhole join over subspaces.
 
-Every unit vector lives in the cell of its nearest centre and visits each other
-cell that the triangle inequality cannot rule out for a close enough vector.
-Two vectors that are close enough therefore always meet. Clustered vectors visit
-few cells; evenly spread ones visit nearly all, and every pair is compared.
+Unit vectors are rotated and split into blocks of few dimensions. The squared
+distance of a close pair is spread over the blocks, so in at least one of them it is
+within that block's share. Each block is joined by distance on its own, and the
+pairs found are checked on the whole vectors.
+
+Within a block every vector lives in the cell of its nearest centre and visits each
+other cell that the triangle inequality cannot rule out, so that no close pair is
+lost. Clustered vectors visit few cells, evenly spread ones many.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from tripkit.llm import words
 from tripkit.llm.graphs import components, stored
 
+# Dimensions of a block at least.
+BLOCK = 16
 # Cells are sized for this many rows; their centres are held by every task.
 CELL_ROWS, MOST_CELLS = 4096, 4096
 # Rows of one cell that one task compares with as many others.
@@ -32,34 +38,61 @@ def _unit(lists, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
-    """Vectors none of which is close to another; one group of copies gives one centre."""
-    kept: list[int] = []
-    for i in range(len(unit)):
-        if not kept or (unit[kept] @ unit[i]).max() < cosine:
-            kept.append(i)
-    return unit[kept]
-
-
-def _assign(width: int, centres: np.ndarray, cosine: float):
-    between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    reach = np.sqrt(2 - 2 * cosine)
-    number = np.arange(len(centres))
-
+class Blocks:
+    """Rotated vectors cut into blocks, each with its share of the squared distance and its centres."""
+
+    def __init__(self, width: int, cosine: float, sample: np.ndarray):
+        count = max(1, width // BLOCK)
+        cuts = np.linspace(0, width, count + 1).astype(int)
+        self.starts, self.ends = cuts[:-1], cuts[1:]
+        self.rotation = np.linalg.qr(np.random.default_rng(23).normal(size=(width, width)))[0]
+        # A pair at the limit must not fall out of every block by rounding.
+        self.budget = (2 - 2 * cosine) * np.diff(cuts) / width * (1 + 1e-9) + 1e-12
+        rotated = sample @ self.rotation
+        self.centres = [self._apart(self.part(rotated, b), b) for b in range(count)]
+
+    def part(self, rotated: np.ndarray, block: int) -> np.ndarray:
+        return rotated[:, self.starts[block]:self.ends[block]]
+
+    def _apart(self, points: np.ndarray, block: int) -> np.ndarray:
+        """Points none of which is close to another; one group of copies gives one centre."""
+        kept: list[int] = []
+        for i in range(len(points)):
+            if not kept or ((points[kept] - points[i])**2).sum(axis=1).min() > 4 * self.budget[block]:
+                kept.append(i)
+        return points[kept]
+
+    def cells(self, points: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Home cell of each point, and all cells that it is sent to."""
+        centres = self.centres[block]
+        # Half the squared distance to each centre, but for a part that all share.
+        far = (centres**2).sum(axis=1) / 2 - points @ centres.T
+        home, number = far.argmin(axis=1), np.arange(len(centres))
+        between = np.sqrt(((centres[:, None] - centres[None])**2).sum(axis=2))
+        # A point's distance to the plane between two centres is the least to any point beyond it.
+        visits = far - far.min(axis=1)[:, None] <= np.sqrt(self.budget[block]) * between[home] + 1e-9
+        # Of two cells whose points may be close, one receives the other's.
+        visits &= (number < home[:, None]) == ((number + home[:, None]) % 2 == 0)
+        visits[np.arange(len(home)), home] = True
+        return home, visits
+
+    def first_close(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """First block in which rotated vectors are within its share."""
+        return (np.add.reduceat((x - y)**2, self.starts, axis=1) <= self.budget).argmax(axis=1)
+
+
+def _assign(width: int, blocks: Blocks):
     def assign(batch: pa.RecordBatch):
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
-            near = _unit(part.column(1), width) @ centres.T
-            home = near.argmax(axis=1)
-            # A vector's distance to the plane between two centres is the least to any vector beyond it.
-            visits = near.max(axis=1)[:, None] - near <= reach * between[home] + 1e-9
-            # Of two cells whose vectors may be close, one receives the other's.
-            visits &= (number < home[:, None]) == ((number + home[:, None]) % 2 == 0)
-            visits[np.arange(len(home)), home] = True
-            ends = np.concatenate(([0], visits.sum(axis=1).cumsum())).astype(np.int32)
-            cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(visits)[1].astype(np.int32)))
-            yield pa.record_batch([*part.columns, pa.array(home.astype(np.int32)), cells],
-                                  names=["vec_id", "embedding", "home", "cells"])
+            rotated = _unit(part.column(1), width) @ blocks.rotation
+            for block in range(len(blocks.starts)):
+                home, visits = blocks.cells(blocks.part(rotated, block), block)
+                ends = np.concatenate(([0], visits.sum(axis=1).cumsum())).astype(np.int32)
+                cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(visits)[1].astype(np.int32)))
+                yield pa.record_batch([*part.columns, pa.array(np.full(len(home), block, np.int32)),
+                                       pa.array(home.astype(np.int32)), cells],
+                                      names=["vec_id", "embedding", "block", "home", "cells"])
     return words.per_batch(assign)
 
 
@@ -76,20 +109,23 @@ def _links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(width: int, cosine: float):
+def _compare(width: int, cosine: float, blocks: Blocks):
     # Single precision only discards; its error stays below this.
-    slack = 1e-6 + width * 1.2e-7
+    slack = 4e-6
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        block = key[0].as_py()
         ids, left, home = (table[c].to_numpy() for c in ("vec_id", "left", "at_home"))
         lists = table["embedding"].combine_chunks()
         unit, sizes = _unit(lists, width), np.asarray(lists.value_lengths())
-        single = unit.astype(np.float32)
+        rotated = unit @ blocks.rotation
+        points = blocks.part(rotated, block).astype(np.float32)
+        norms = (points**2).sum(axis=1)
         rows, others = np.flatnonzero(left), np.flatnonzero(~left)
         count, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         for at in range(0, len(rows), 256):
             some = rows[at:at + 256]
-            near = single[some] @ single[others].T >= cosine - slack
+            near = norms[some][:, None] + norms[others] - 2 * points[some] @ points[others].T <= blocks.budget[block] + slack
             # Two vectors at home here stand on both sides.
             near &= ~home[others] | (ids[some][:, None] < ids[others])
             x, y = np.nonzero(near)
@@ -99,6 +135,9 @@ def _compare(width: int, cosine: float):
                 p, q = x[c:c + 20_000], y[c:c + 20_000]
                 keep[c:c + 20_000] = (np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine) & (sizes[p] == sizes[q])
             x, y = x[keep], y[keep]
+            # A link that shows in several blocks counts in the first.
+            first = blocks.first_close(rotated[x], rotated[y]) == block
+            x, y = x[first], y[first]
             if len(x):
                 count += np.bincount(np.concatenate((x, y)), minlength=len(ids))
                 label = _links(np.concatenate((x, np.arange(len(ids)))), np.concatenate((y, label)), len(ids))
@@ -133,23 +172,25 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     wanted = min(-(-n // CELL_ROWS), MOST_CELLS)
-    sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toArrow()
-    centres = _apart(_unit(sample["embedding"].combine_chunks(), width), 2 * cosine - 1)
-    placed = stored(valid.mapInArrow(_assign(width, centres, cosine),
-                                     f"vec_id long, embedding array<{kind}>, home int, cells array<int>"), "placed")
-    spread = placed.select("vec_id", "embedding", "home", F.explode("cells").alias("cell"))
+    # About twice as many as wanted, so that few vectors are sorted.
+    sample = (valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < 2 * wanted + 20).orderBy(F.xxhash64("vec_id"), "vec_id")
+              .limit(wanted).select("embedding").toArrow())
+    blocks = Blocks(width, cosine, _unit(sample["embedding"].combine_chunks(), width))
+    placed = stored(valid.mapInArrow(_assign(width, blocks), f"vec_id long, embedding array<{kind}>, block int, home int, "
+                                                             "cells array<int>"), "placed")
+    spread = placed.select("vec_id", "embedding", "block", "home", F.explode("cells").alias("cell"))
     at_home = F.col("home") == F.col("cell")
-    # One row per cell.
-    tiles = (spread.groupBy("cell").agg(F.ceil(F.count_if(at_home) / TILE).cast("int").alias("rows"),
+    # One row per block and cell.
+    tiles = (spread.groupBy("block", "cell").agg(F.ceil(F.count_if(at_home) / TILE).cast("int").alias("rows"),
                                         F.ceil(F.count("*") / TILE).cast("int").alias("columns")).where("rows > 0"))
-    spread = spread.withColumn("at_home", at_home).join(F.broadcast(tiles), "cell")
+    spread = spread.withColumn("at_home", at_home).join(F.broadcast(tiles), ["block", "cell"])
     salt = lambda n: F.expr(f"cast(pmod(xxhash64(vec_id), {n}) as int)")
     every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
-    sides = [side.select("cell", "row", "column", "vec_id", "embedding", "at_home", F.lit(left).alias("left")) for left, side in (
+    sides = [side.select("block", "cell", "row", "column", "vec_id", "embedding", "at_home", F.lit(left).alias("left")) for left, side in (
         (True, spread.where("at_home").withColumn("row", salt("rows")).withColumn("column", every("columns"))),
         (False, spread.withColumn("column", salt("columns")).withColumn("row", every("rows"))))]
-    found = stored(sides[0].unionByName(sides[1]).groupBy("cell", "row", "column").applyInArrow(
-        _compare(width, cosine), "vec_id long, links long, other long"), "found")
+    found = stored(sides[0].unionByName(sides[1]).groupBy("block", "cell", "row", "column").applyInArrow(
+        _compare(width, cosine, blocks), "vec_id long, links long, other long"), "found")
     part = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return (source.select("vec_id").join(links, "vec_id", "left").join(part.withColumnRenamed("node", "vec_id"), "vec_id", "left")
