@@ -25,7 +25,7 @@ from tripkit.llm import words
 from tripkit.llm.graphs import stored
 
 # Classes of frequent words and words in each; classes of word endings.
-GROUPS, MEMBERS, ENDINGS = 32, 64, 64
+GROUPS, MEMBERS, ENDINGS = 16, 64, 64
 LISTED = GROUPS * MEMBERS
 # A token's code is its rank, the code of its ending, or the end of the document.
 END = LISTED + ENDINGS
