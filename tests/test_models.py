@@ -64,3 +64,9 @@ def test_forecast_matches_brute_force(spark, sf01):
             hours = int((ts - (start - dt.timedelta(weeks=2))).total_seconds() // 3600) % 168
             want[(zone, start + dt.timedelta(hours=hours))] += 0.5
     assert got == dict(want)
+
+
+def test_fit_of_a_single_row_is_unknown(spark):
+    from tripkit.operators.estimators import least_squares_2
+    row = least_squares_2(spark.createDataFrame([(1.0, 2.0, 3.0)], "y double, a double, b double"), "y", "a", "b").first()
+    assert (row.rows_used, row.intercept, row.per_mile, row.r2) == (1, None, None, None)

@@ -10,6 +10,7 @@ from tripkit.plans import daily, reports
 from tripkit.plans import reports_sql as sql
 from tripkit.plans import star_schema_sql
 from tripkit.schemas import TRIP_KEY
+from tripkit.sources import tables
 
 CASES = [
     (reports.borough_monthly_revenue, sql.BOROUGH_MONTHLY_REVENUE),
@@ -74,6 +75,15 @@ def test_table_summary(spark, sf001):
     assert {r.actual_type for r in yellow if r.column_name == "tpep_pickup_datetime"} == {"timestamp"}
 
 
+def test_row_counts_come_from_footers(spark, odd):
+    names = ["yellow_trips", "green_trips", "taxi_zones"]
+    counts = {r.table_name: r.row_count for r in tables.count_tables(spark, odd, names).collect()}
+    assert counts == {name: tables.read_table(spark, odd, name).select("*").toArrow().num_rows for name in names}
+    with tables.session_conf(spark, tables._FOOTERS):
+        plan = spark.read.parquet(f"{odd}/yellow_trips.parquet").agg(F.count("*"))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedAggregation: [COUNT(*)]" in plan
+
+
 def test_reports_keep_python_out_of_the_plan(spark, sf001):
     for job, _ in CASES:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()

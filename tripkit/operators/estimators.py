@@ -32,7 +32,8 @@ def least_squares_2(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     Uses population variances and covariances, which Spark accumulates with
     numerically stable merges across tasks; the 2x2 normal equations are then
     solved in closed form. One output row: intercept, the two slopes, rows
-    used and the coefficient of determination.
+    used and the coefficient of determination. Rows that fix no plane (a single
+    one, or all on a line) give NULL coefficients.
     """
     rows = df.where(F.col(y).isNotNull() & F.col(x1).isNotNull() & F.col(x2).isNotNull())
     m = rows.agg(
@@ -41,11 +42,11 @@ def least_squares_2(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.covar_pop(x1, x2).alias("s12"), F.covar_pop(x1, y).alias("s1y"),
         F.covar_pop(x2, y).alias("s2y"), F.var_pop(y).alias("syy"))
     det: Column = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b2 = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
+    b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
+    b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
     fitted = m.select("*", b1.alias("b1"), b2.alias("b2"))
     return fitted.select(
         (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).alias("intercept"),
         F.col("b1").alias("per_mile"), F.col("b2").alias("per_minute"),
         F.col("n").cast("bigint").alias("rows_used"),
-        ((F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y")) / F.col("syy")).alias("r2"))
+        F.try_divide(F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y"), F.col("syy")).alias("r2"))

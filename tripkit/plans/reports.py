@@ -22,7 +22,7 @@ from tripkit.plans import star_schema as ss
 from tripkit.schemas import DECLARED, MONEY, TRIP_KEY
 from tripkit.session import run_dir
 from tripkit.sources.manifest import usable_file
-from tripkit.sources.tables import read_table
+from tripkit.sources.tables import count_tables, read_table
 
 SPAN_START, SPAN_END = "2022-01-01 00:00:00", "2024-01-01 00:00:00"
 
@@ -325,23 +325,18 @@ SUMMARY_TABLES = ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "pay
 def table_summary(spark: SparkSession, root: str, tables: Sequence[str] = SUMMARY_TABLES) -> DataFrame:
     """Row count of each table and, per column, declared against stored type.
 
-    Counts for all tables run as one job (a union of count aggregates); the
-    column list comes from each file's schema.
+    Counts and column lists come from the footers of the files.
     """
-    counts = None
     meta = []
     for name in tables:
         df = read_table(spark, root, name, declared=False)
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
         declared = {f.name: type_name(f.dataType) for f in DECLARED[name].fields}
         for pos, field in enumerate(df.schema.fields, start=1):
             meta.append((name, pos, field.name, declared.get(field.name), type_name(field.dataType)))
     columns = spark.createDataFrame(
         meta, "table_name string, column_position int, column_name string, "
               "declared_type string, actual_type string")
-    return (columns.join(counts, "table_name")
+    return (columns.join(count_tables(spark, root, tables), "table_name")
             .select("table_name", "column_position", "column_name", "row_count", "declared_type",
                     "actual_type",
                     F.coalesce(F.col("declared_type") == F.col("actual_type"), F.lit(False))
