@@ -151,6 +151,52 @@ def test_replace_window_hand_rows(spark, scratch):
     assert not os.path.exists(f"{scratch}/t/pickup_date=2022-01-02")
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_stopped_window_replacement_is_finished_later(spark, scratch, monkeypatch):
+    table = _day_table(spark, f"{scratch}/t")
+    d = dt.datetime
+    rows = lambda *r: spark.createDataFrame(r, "id long, ts timestamp_ntz").withColumn("pickup_date", F.to_date("ts"))
+    stored = rows((1, d(2022, 1, 1, 6)), (2, d(2022, 1, 1, 18)), (3, d(2022, 1, 2, 10)), (4, d(2022, 1, 3)))
+    sinks.insert_partitions(spark, stored, table, "pickup_date", overwrite=False)
+    insert = sinks.insert_partitions
+
+    def stop_halfway(spark, df, table, column, overwrite):
+        insert(spark, df.where("id = 5"), table, column, overwrite)  # the first day loses its kept row
+        raise Stopped
+
+    incoming = rows((5, d(2022, 1, 1, 20)), (6, d(2022, 1, 2, 12)))
+    for reopen in (True, False):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(sinks, "insert_partitions", stop_halfway)
+            sinks.replace_window(spark, incoming, table, "ts", d(2022, 1, 1, 12), d(2022, 1, 3))
+        if reopen:
+            spark.sql(f"DROP TABLE {table}")  # a later session has no catalog entry
+            _day_table(spark, f"{scratch}/t")
+        else:
+            sinks.replace_window(spark, rows(), table, "ts", d(2022, 1, 3), d(2022, 1, 4))
+        assert sorted(r.id for r in spark.table(table).collect()) == ([1, 4, 5, 6] if reopen else [1, 5, 6])
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_stopped_merge_is_finished_later(spark, scratch, monkeypatch, keyed):
+    target = f"{scratch}/m"
+    _store(spark, spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string"), target, keyed)
+
+    def stop_halfway(spark, rows, path, partition_by, others_stay):
+        rows.where("k = 2").write.mode("overwrite").partitionBy(*partition_by).parquet(path + ("" if not keyed else "/_lost"))
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(sinks, "_apply", stop_halfway)
+        sinks.merge(spark, spark.createDataFrame([(2, "x"), (4, "d")], "k long, v string"), target, ["k"])
+    sinks.merge(spark, spark.createDataFrame([(3, "y")], "k long, v string"), target, ["k"])
+    assert sorted(tuple(r) for r in _read(spark, target, keyed).collect()) == [(1, "a"), (2, "x"), (3, "y"), (4, "d")]
+    assert not sinks.finish_rewrite(spark, target)
+
+
 def _store(spark, df, path, keyed):
     if keyed:
         sinks.create_keyed(spark, df, path, ["k"], 3)

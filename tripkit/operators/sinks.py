@@ -5,7 +5,9 @@ Storage is plain Parquet. Day-partitioned tables are external catalog tables
 over a folder, so Spark itself tracks and drops their partitions. Every
 rewrite of a table that is also its own input first stores the new rows as
 Parquet in the shared folder, which cuts the lineage back to the files about to
-be replaced and lets a retried task recompute from stable data.
+be replaced and lets a retried task recompute from stable data. A note beside
+the table names that copy until the rewrite is complete. If a job stops in
+between, whoever opens or rewrites the table next finishes the rewrite first.
 """
 
 from __future__ import annotations
@@ -52,20 +54,76 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def _store(spark: SparkSession, df: DataFrame) -> str:
+    path = f"{run_dir(spark, 'stored')}/rows"
+    df.write.parquet(path)
+    return path
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and continue from that copy.
 
     Later reads take only the columns they need.
     """
-    path = f"{run_dir(spark, 'stored')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_store(spark, df))
+
+
+# ------------------------------------------------------------ rewrites that can be finished later
+
+# What an unfinished rewrite still has to do: the stored copy of the new rows, the columns
+# they are partitioned by, whether other partitions stay, and the partitions to empty.
+NOTE = "rows string, partition_by array<string>, others_stay boolean, emptied array<string>"
+
+
+def _note_path(location: str) -> str:
+    return f"{location.rstrip('/')}.rewrite"
+
+
+def _write_note(spark: SparkSession, location: str, *note) -> None:
+    """Put ``note`` beside the table, or clear it if none is given.
+
+    A stop while writing leaves no note; then the rewrite has not begun or is complete.
+    """
+    spark.createDataFrame([note] if note else [], NOTE).coalesce(1).write.mode("overwrite").json(_note_path(location))
+
+
+def _read_note(spark: SparkSession, location: str):
+    if not _path_exists(spark, _note_path(location)):
+        return None
+    return spark.read.schema(NOTE).json(_note_path(location)).first()
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> bool:
+    """Complete a rewrite of the table at ``path`` that an earlier job left unfinished.
+
+    The functions that rewrite a table call this first; a job that only reads
+    one can do so too. Returns whether there was anything to finish.
+    """
+    note = _read_note(spark, path)
+    if note is None:
+        return False
+    _apply(spark, spark.read.parquet(note.rows), path, note.partition_by, note.others_stay)
+    return True
+
+
+def _apply(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str], others_stay: bool) -> None:
+    if others_stay:
+        with session_conf(rows.sparkSession, PARTITIONED_WRITE_CONF):
+            rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        replace_table(rows, path, partition_by)
+    _write_note(spark, path)
 
 
 def rewrite_table(spark: SparkSession, df: DataFrame, path: str,
-                  partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with rows computed from that same table."""
-    replace_table(materialize(spark, df), path, partition_by)
+                  partition_by: Sequence[str] = (), others_stay: bool = False) -> None:
+    """Replace the table at ``path`` with rows computed from that same table.
+
+    With ``others_stay`` only the partitions that ``df`` has rows for are replaced.
+    """
+    copy = _store(spark, df)
+    _write_note(spark, path, copy, list(partition_by), others_stay, [])
+    _apply(spark, df.sparkSession.read.schema(df.schema).parquet(copy), path, partition_by, others_stay)
 
 
 # ------------------------------------------------------------ day-partitioned tables
@@ -80,7 +138,8 @@ def ensure_partitioned(spark: SparkSession, location: str, schema: T.StructType,
     """Create the partitioned external table over ``location`` if absent.
 
     Partitions already in the folder are registered, so a table written by an
-    earlier session is picked up as it is. Returns the catalog name.
+    earlier session is picked up as it is, and a replacement of partitions that
+    was left unfinished is completed. Returns the catalog name.
     """
     name = table_name_for(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -89,6 +148,7 @@ def ensure_partitioned(spark: SparkSession, location: str, schema: T.StructType,
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({by}) LOCATION '{location}'")
         if _path_exists(spark, location):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    _finish_partitions(spark, name, location)
     return name
 
 
@@ -169,6 +229,39 @@ def clear_partitions(spark: SparkSession, table: str, partition_col: str, values
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    # The table's details come after its columns, one of which may have the same name.
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").collect()[-1]["data_type"]
+
+
+def _finish_partitions(spark: SparkSession, table: str, location: str) -> None:
+    note = _read_note(spark, location)
+    if note is not None:
+        _apply_partitions(spark, spark.read.parquet(note.rows), table, location, note.partition_by[0],
+                          [_parse_date(v) for v in note.emptied])
+
+
+def _apply_partitions(spark: SparkSession, rows: DataFrame, table: str, location: str, partition_col: str, emptied) -> None:
+    insert_partitions(spark, rows, table, partition_col, overwrite=True)
+    clear_partitions(spark, table, partition_col, emptied)
+    _write_note(spark, location)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition_col: str, present=()) -> None:
+    """Overwrite the partitions that ``df`` has rows for; ``df`` may read ``table``.
+
+    Partitions listed in ``present`` that get no rows are removed. If the job
+    stops halfway, opening or rewriting the table again completes the replacement.
+    """
+    location = _location(spark, table)
+    copy = _store(spark, df)
+    rows = df.sparkSession.read.schema(df.schema).parquet(copy)
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()} if present else set()
+    emptied = [v for v in present if v not in filled]
+    _write_note(spark, location, copy, [partition_col], True, [str(v) for v in emptied])
+    _apply_partitions(spark, rows, table, location, partition_col, emptied)
+
+
 def load_window(spark: SparkSession, source: DataFrame, table: str, ts: str, start, end,
                 partition_col: str = "pickup_date") -> None:
     """Append the rows with ``start <= ts < end`` to a day-partitioned table.
@@ -202,23 +295,21 @@ def replace_window(spark: SparkSession, incoming: DataFrame, table: str, ts: str
     Only the day partitions the window touches are rewritten. On a day the
     window covers in part, the stored rows outside the window are carried over.
     Days of the window left with no rows are removed. Rerunning the same
-    replacement gives the same table, and adjacent windows compose.
+    replacement gives the same table, and adjacent windows compose. A replacement
+    that stopped halfway is completed before the next one starts.
     """
+    _finish_partitions(spark, table, _location(spark, table))
     present = existing_partitions(spark, table, partition_col)
-    days = _days(start, end)
-    stored_days = [d for d in days if d in present]
-    window_rows = in_window(incoming, ts, start, end).withColumn(partition_col, F.to_date(F.col(ts)))
+    stored_days = [d for d in _days(start, end) if d in present]
     stored = spark.table(table)
-    new_rows = window_rows.select(*stored.columns)
+    new_rows = (in_window(incoming, ts, start, end).withColumn(partition_col, F.to_date(F.col(ts)))
+                .select(*stored.columns))
     if stored_days:
         lo, hi = _ts_lit(start), _ts_lit(end)
         inside = (F.col(ts) >= lo) & (F.col(ts) < hi)
         kept = stored.where(F.col(partition_col).isin(stored_days)).where(~inside | F.col(ts).isNull())
-        new_rows = materialize(spark, kept.unionByName(new_rows))
-    insert_partitions(spark, new_rows, table, partition_col, overwrite=True)
-    if stored_days:
-        filled = {r[0] for r in new_rows.select(partition_col).distinct().collect()}
-        clear_partitions(spark, table, partition_col, [d for d in stored_days if d not in filled])
+        new_rows = kept.unionByName(new_rows)
+    replace_partitions(spark, new_rows, table, partition_col, stored_days)
 
 
 # ------------------------------------------------------------------ keyed rewrites
@@ -269,10 +360,8 @@ def _rewrite_keyed(spark: SparkSession, incoming: DataFrame, target_path: str,
     touched = [r[0] for r in arriving.select(KEY_BUCKET).distinct().collect()]
     stored = stored_all.where(F.col(KEY_BUCKET).isin(touched))
     kept = keep_unmatched(stored, arriving.select(*keys))
-    new_rows = materialize(spark, kept.unionByName(arriving.select(*stored_all.columns)))
-    with session_conf(new_rows.sparkSession, PARTITIONED_WRITE_CONF):
-        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(KEY_BUCKET).parquet(target_path))
+    rewrite_table(spark, kept.unionByName(arriving.select(*stored_all.columns)), target_path,
+                  [KEY_BUCKET], others_stay=True)
 
 
 _BUCKET_FILE = "_key_buckets"
@@ -324,6 +413,7 @@ def delete_insert(spark: SparkSession, incoming: DataFrame, target_path: str,
 
 def _rewrite(spark: SparkSession, incoming: DataFrame, target_path: str, keys: Sequence[str],
              keep_unmatched) -> None:
+    finish_rewrite(spark, target_path)
     if _path_exists(spark, f"{target_path.rstrip('/')}/{_BUCKET_FILE}"):
         _rewrite_keyed(spark, incoming, target_path, keys, keep_unmatched)
         return

@@ -15,6 +15,7 @@ from tripkit.operators.sinks import (
     existing_partitions,
     insert_partitions,
     materialize,
+    replace_partitions,
     table_name_for,
 )
 from tripkit.operators.transforms import union_tagged
@@ -54,8 +55,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> list:
     hit = F.col(DAY).isin([d for d in stored_days if d is not None])
     if None in stored_days:
         hit = hit | F.col(DAY).isNull()
-    merged = daily.latest_deliveries(stored.where(hit).unionByName(incoming))
-    insert_partitions(spark, materialize(spark, merged), table, DAY, overwrite=True)
+    replace_partitions(spark, daily.latest_deliveries(stored.where(hit).unionByName(incoming)), table, DAY)
     return days
 
 
