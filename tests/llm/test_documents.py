@@ -124,6 +124,24 @@ def test_packing_keeps_every_token_without_padding(docs, none):
     assert packing.pack(none, path, 2).count() == 0
 
 
+def test_remainders_that_fill_no_sequence_do_not_pile_up():
+    # Made-up documents of just over half a sequence: no two fit together.
+    packer = packing._Packer(100, 0)
+    for doc in range(500):
+        packer.add(doc, bytes([doc % 251]) * 4 * (51 + doc % 40))
+        if packer.held >= 2000:
+            packer.cut(500)
+            assert packer.held <= 500
+    packer.cut()
+    used, got = collections.Counter(), collections.defaultdict(int)
+    for doc, start, length, tokens, total, sequence, offset in sorted(packer.rows):
+        assert start == got[doc] and offset + length <= 100 and len(tokens) == 4 * length and total == 51 + doc % 40
+        got[doc] += length
+        used[sequence] += length
+    assert got == {doc: 51 + doc % 40 for doc in range(500)}
+    assert all(n == 100 or n & (n - 1) == 0 for n in used.values()) and sum(n < 100 for n in used.values()) < 8
+
+
 def test_closest_fill_is_optimal():
     rng = random.Random(9)
     for _ in range(200):

@@ -97,14 +97,19 @@ class _Packer:
             if not counts[largest] or len(lengths) > 2 * sum(1 for n in lengths if counts[n]):
                 lengths = [n for n in lengths if counts[n]]
 
-    def finish(self) -> None:
-        """Fill the last sequences by cutting; the tail goes into powers of two."""
+    def cut(self, keep: int = 0) -> None:
+        """Pack what waits, down to ``keep`` tokens, by cutting documents where none fits.
+
+        If nothing is kept, the tail goes into powers of two; otherwise ``keep``
+        is at least a sequence, and all sequences are full.
+        """
         self.fill()
+        if self.held <= keep:
+            return
         rest = [item for length in sorted(self.waiting, reverse=True) for item in self.waiting[length]]
-        left = sum(len(item[2]) // 4 for item in rest)
         items: list[tuple] = []
-        room = goal = self._size(left)
-        while rest:
+        room = goal = self._size(self.held)
+        while rest and (items or self.held > keep):
             doc, start, tokens, total = rest.pop()
             taken = min(room, len(tokens) // 4)
             items.append((doc, start, tokens[:4 * taken], total))
@@ -113,9 +118,12 @@ class _Packer:
             room -= taken
             if not room:
                 self._emit(items)
-                left -= goal
-                items, room = [], self._size(left)
+                self.held -= goal
+                items, room = [], self._size(self.held)
                 goal = room
+        self.waiting.clear()
+        for item in rest:
+            self.waiting[len(item[2]) // 4].append(item)
 
     def _size(self, left: int) -> int:
         """The next sequence's length: full, or the largest power of two that can be filled."""
@@ -154,8 +162,11 @@ def pack(docs: DataFrame, path: str, end_token: int, capacity: int = 4096) -> Da
                     packer.add(doc, tokens + end)
                 if packer.held >= HELD_TOKENS:
                     packer.fill()
+                    # Remainders that fill no sequence must not pile up.
+                    if packer.held >= HELD_TOKENS // 2:
+                        packer.cut(max(capacity, HELD_TOKENS // 4))
                 if packer.rows:
                     yield packer.take()
-        packer.finish()
+        packer.cut()
         yield packer.take()
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
