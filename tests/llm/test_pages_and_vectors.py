@@ -1,7 +1,9 @@
 """Web archives, page text and vectors against plain versions, on made-up rows."""
 
 import base64
+import gzip
 import hashlib
+import zlib
 
 import numpy as np
 
@@ -34,6 +36,15 @@ def test_broken_archive_ends_with_its_last_whole_record():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\na\r\n\r\n\r\n\r\n"
     assert len(list(warc.records(record + record[:-8]))) == 1
     assert list(warc.records(b"")) == []
+    assert list(warc.records(record[:30])) == []
+    # Packed whole or record by record, cut off or damaged.
+    whole, single = gzip.compress(record * 50), gzip.compress(record)
+    assert len(list(warc.records(whole))) == len(list(warc.records(single * 50))) == 50
+    for end in range(10, len(whole)):
+        readable = len(zlib.decompressobj(31).decompress(whole[:end]))
+        assert len(list(warc.records(whole[:end]))) == (readable + 4) // len(record)
+    assert len(list(warc.records(single * 3 + single[:20]))) == 3
+    assert len(list(warc.records(single * 3 + b"\x1f\x8b made up"))) == 3
 
 
 def test_main_text_of_made_up_pages(spark):

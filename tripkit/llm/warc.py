@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -85,33 +87,43 @@ def _fields(block: bytes) -> dict[str, str]:
 def records(content: bytes) -> Iterator[dict]:
     """Records of one archive file, compressed or not, found by their stated lengths.
 
-    A file that breaks off inside a record ends with the record before it.
+    The file is unpacked record by record. One that breaks off, or whose packed
+    data is damaged, ends with the last whole record before that.
     """
+    stream = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = content.find(b"WARC/")
-    while at >= 0:
-        end = content.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        head = _fields(content[at:end])
-        start, length = end + 4, int(head.get("content-length", 0))
-        body = content[start:start + length]
-        if len(body) < length:
-            return
-        kind = head.get("warc-type")
-        row = {"record_type": kind, "record_id": head.get("warc-record-id"), "concurrent_to": head.get("warc-concurrent-to"),
-               "refers_to": head.get("warc-refers-to"), "target_uri": head.get("warc-target-uri"),
-               "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-               "payload_bytes": None, "payload": None, "fields": []}
-        if kind == "response":
-            payload = body.partition(b"\r\n\r\n")[2]
-            row |= {"payload": payload, "payload_bytes": len(payload),
-                    "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
-        elif kind == "metadata":
-            row["fields"] = list(_fields(body).items())
-        yield row
-        at = content.find(b"WARC/", start + length)
+        stream = gzip.GzipFile(fileobj=stream)
+    try:
+        while line := stream.readline():
+            if line.startswith(b"WARC/"):
+                lines = []
+                while (line := stream.readline()).strip():
+                    lines.append(line)
+                if not line:
+                    return
+                head = _fields(b"".join(lines))
+                length = int(head.get("content-length", 0))
+                body = stream.read(length)
+                if len(body) < length:
+                    return
+                yield _row(head, body)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return
+
+
+def _row(head: dict[str, str], body: bytes) -> dict:
+    kind = head.get("warc-type")
+    row = {"record_type": kind, "record_id": head.get("warc-record-id"), "concurrent_to": head.get("warc-concurrent-to"),
+           "refers_to": head.get("warc-refers-to"), "target_uri": head.get("warc-target-uri"),
+           "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+           "payload_bytes": None, "payload": None, "fields": []}
+    if kind == "response":
+        payload = body.partition(b"\r\n\r\n")[2]
+        row |= {"payload": payload, "payload_bytes": len(payload),
+                "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+    elif kind == "metadata":
+        row["fields"] = list(_fields(body).items())
+    return row
 
 
 _ARROW = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), ("concurrent_to", pa.string()),
