@@ -120,10 +120,9 @@ def test_vector_links_match_brute_force(spark):
     assert vectors.near_duplicates(frame.where("vec_id < 0")).count() == 0
 
 
-def test_every_link_is_found_across_cells(spark, monkeypatch):
-    # Pairs just above the limit, with small cells and tiles so that most lie apart.
-    monkeypatch.setattr(vectors, "CELL_ROWS", 20)
-    monkeypatch.setattr(vectors, "TILE", 150)
+def test_every_link_is_found_across_packs(spark, monkeypatch):
+    # Pairs just above the limit, with packs so small that most lie apart.
+    monkeypatch.setattr(vectors, "PACK", 150)
     random = np.random.default_rng(5)
     one, other = random.normal(size=(2, 600, 32))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
@@ -138,9 +137,9 @@ def test_every_link_is_found_across_cells(spark, monkeypatch):
     assert all(got[i + 600].component_id <= i for i in range(600))
 
 
-def test_links_between_two_cells_are_found(spark, monkeypatch):
+def test_links_between_two_directions_are_found(spark, monkeypatch):
     # All vectors lie around two directions; each one in the middle links to both sides.
-    monkeypatch.setattr(vectors, "CELL_ROWS", 10)
+    monkeypatch.setattr(vectors, "PACK", 10)
     angles = np.concatenate((np.zeros(30), np.full(5, np.arccos(0.97)), np.full(30, np.arccos(0.97) + np.arccos(0.901))))
     plane = np.linalg.qr(np.random.default_rng(8).normal(size=(64, 2)))[0]
     rows = np.stack((np.cos(angles), np.sin(angles)), axis=1) @ plane.T
@@ -148,3 +147,21 @@ def test_links_between_two_cells_are_found(spark, monkeypatch):
     got = {r.vec_id: r for r in vectors.near_duplicates(frame).collect()}
     assert [got[i].n_links for i in range(65)] == [34] * 30 + [64] * 5 + [34] * 30
     assert {r.component_id for r in got.values()} == {0}
+
+
+def test_vectors_are_stored_once_whatever_their_number(spark, monkeypatch):
+    # Packs meet by being read again, so what is written doesn't grow with the pairs.
+    written = {}
+    keep = vectors.stored
+
+    def stored(df, name):
+        written[name] = keep(df, name)
+        assert name != "found" or "CartesianProduct" in df._jdf.queryExecution().executedPlan().toString()
+        return written[name]
+    monkeypatch.setattr(vectors, "stored", stored)
+    monkeypatch.setattr(vectors, "PACK", 256)
+    rows = np.random.default_rng(4).normal(size=(2000, 32)).tolist()
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    assert vectors.near_duplicates(frame).count() == 2000
+    assert written["packs"].count() == 8
+    assert written["packs"].selectExpr("sum(size(rows))").first()[0] == 2000

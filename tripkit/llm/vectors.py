@@ -2,30 +2,29 @@
 
 Unit vectors are rotated and split into blocks of few dimensions. The squared
 distance of a close pair is spread over the blocks, so in at least one of them it is
-within that block's share. Each block is joined by distance on its own, and the
-pairs found are checked on the whole vectors.
+within that block's share. Pairs that are close in some block are checked on the
+whole vectors.
 
-Within a block every vector lives in the cell of its nearest centre and visits each
-other cell that the triangle inequality cannot rule out, so that no close pair is
-lost. Clustered vectors visit few cells, evenly spread ones many.
+Vectors are dealt out in packs, and every two packs meet in some task, which reads
+both from the stored table. So the disk taken grows with the vectors, not with their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm import words
 from tripkit.llm.graphs import components, stored
+from tripkit.session import session_conf
 
 # Dimensions of a block at least.
 BLOCK = 16
-# Cells are sized for this many rows; their centres are held by every task.
-CELL_ROWS, MOST_CELLS = 4096, 4096
-# Rows of one cell that one task compares with as many others.
-TILE = 4096
+# Vectors in a pack; fewer if they are long, so that a pack stays at a few MB.
+PACK, PACK_VALUES = 4096, 1 << 20
 
 
 def _unit(lists, width: int) -> np.ndarray:
@@ -39,61 +38,23 @@ def _unit(lists, width: int) -> np.ndarray:
 
 
 class Blocks:
-    """Rotated vectors cut into blocks, each with its share of the squared distance and its centres."""
+    """Rotated vectors cut into blocks, each with its share of the squared distance."""
 
-    def __init__(self, width: int, cosine: float, sample: np.ndarray):
-        count = max(1, width // BLOCK)
-        cuts = np.linspace(0, width, count + 1).astype(int)
-        self.starts, self.ends = cuts[:-1], cuts[1:]
+    def __init__(self, width: int, cosine: float):
+        self.cuts = np.linspace(0, width, max(1, width // BLOCK) + 1).astype(int)
         self.rotation = np.linalg.qr(np.random.default_rng(23).normal(size=(width, width)))[0]
-        # A pair at the limit must not fall out of every block by rounding.
-        self.budget = (2 - 2 * cosine) * np.diff(cuts) / width * (1 + 1e-9) + 1e-12
-        rotated = sample @ self.rotation
-        self.centres = [self._apart(self.part(rotated, b), b) for b in range(count)]
-
-    def part(self, rotated: np.ndarray, block: int) -> np.ndarray:
-        return rotated[:, self.starts[block]:self.ends[block]]
-
-    def _apart(self, points: np.ndarray, block: int) -> np.ndarray:
-        """Points none of which is close to another; one group of copies gives one centre."""
-        kept: list[int] = []
-        for i in range(len(points)):
-            if not kept or ((points[kept] - points[i])**2).sum(axis=1).min() > 4 * self.budget[block]:
-                kept.append(i)
-        return points[kept]
-
-    def cells(self, points: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Home cell of each point, and all cells that it is sent to."""
-        centres = self.centres[block]
-        # Half the squared distance to each centre, but for a part that all share.
-        far = (centres**2).sum(axis=1) / 2 - points @ centres.T
-        home, number = far.argmin(axis=1), np.arange(len(centres))
-        between = np.sqrt(((centres[:, None] - centres[None])**2).sum(axis=2))
-        # A point's distance to the plane between two centres is the least to any point beyond it.
-        visits = far - far.min(axis=1)[:, None] <= np.sqrt(self.budget[block]) * between[home] + 1e-9
-        # Of two cells whose points may be close, one receives the other's.
-        visits &= (number < home[:, None]) == ((number + home[:, None]) % 2 == 0)
-        visits[np.arange(len(home)), home] = True
-        return home, visits
-
-    def first_close(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """First block in which rotated vectors are within its share."""
-        return (np.add.reduceat((x - y)**2, self.starts, axis=1) <= self.budget).argmax(axis=1)
-
-
-def _assign(width: int, blocks: Blocks):
-    def assign(batch: pa.RecordBatch):
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            rotated = _unit(part.column(1), width) @ blocks.rotation
-            for block in range(len(blocks.starts)):
-                home, visits = blocks.cells(blocks.part(rotated, block), block)
-                ends = np.concatenate(([0], visits.sum(axis=1).cumsum())).astype(np.int32)
-                cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(visits)[1].astype(np.int32)))
-                yield pa.record_batch([*part.columns, pa.array(np.full(len(home), block, np.int32)),
-                                       pa.array(home.astype(np.int32)), cells],
-                                      names=["vec_id", "embedding", "block", "home", "cells"])
-    return words.per_batch(assign)
+        # A pair at the limit must not fall out of every block by rounding; single precision errs by less than this.
+        self.budget = ((2 - 2 * cosine) * np.diff(self.cuts) / width + 4e-6).astype(np.float32)
+
+    def sides(self, unit: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Two factors per block; one pack's first times another's second gives squared distances."""
+        found, rotated = [], unit @ self.rotation
+        for start, end in zip(self.cuts[:-1], self.cuts[1:]):
+            part = rotated[:, start:end]
+            norm, one = (part**2).sum(axis=1, keepdims=True), np.ones((len(part), 1))
+            found.append((np.hstack((-2 * part, norm, one)).astype(np.float32),
+                          np.ascontiguousarray(np.hstack((part, one, norm)).astype(np.float32).T)))
+        return found
 
 
 def _links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
@@ -109,40 +70,62 @@ def _links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(width: int, cosine: float, blocks: Blocks):
-    # Single precision only discards; its error stays below this.
-    slack = 4e-6
-
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        block = key[0].as_py()
-        ids, left, home = (table[c].to_numpy() for c in ("vec_id", "left", "at_home"))
-        lists = table["embedding"].combine_chunks()
-        unit, sizes = _unit(lists, width), np.asarray(lists.value_lengths())
-        rotated = unit @ blocks.rotation
-        points = blocks.part(rotated, block).astype(np.float32)
-        norms = (points**2).sum(axis=1)
-        rows, others = np.flatnonzero(left), np.flatnonzero(~left)
-        count, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for at in range(0, len(rows), 256):
-            some = rows[at:at + 256]
-            near = norms[some][:, None] + norms[others] - 2 * points[some] @ points[others].T <= blocks.budget[block] + slack
-            # Two vectors at home here stand on both sides.
-            near &= ~home[others] | (ids[some][:, None] < ids[others])
-            x, y = np.nonzero(near)
-            x, y = some[x], others[y]
-            keep = np.zeros(len(x), dtype=bool)
-            for c in range(0, len(x), 20_000):
-                p, q = x[c:c + 20_000], y[c:c + 20_000]
-                keep[c:c + 20_000] = (np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine) & (sizes[p] == sizes[q])
-            x, y = x[keep], y[keep]
-            # A link that shows in several blocks counts in the first.
-            first = blocks.first_close(rotated[x], rotated[y]) == block
-            x, y = x[first], y[first]
-            if len(x):
-                count += np.bincount(np.concatenate((x, y)), minlength=len(ids))
-                label = _links(np.concatenate((x, np.arange(len(ids)))), np.concatenate((y, label)), len(ids))
-        linked = np.flatnonzero(count)
-        return pa.table({"vec_id": ids[linked], "links": count[linked], "other": ids[label[linked]]})
+class _Pack:
+    def __init__(self, rows: pa.StructArray, width: int, blocks: Blocks):
+        lists = rows.field("embedding")
+        self.ids, self.sizes = rows.field("vec_id").to_numpy(), np.asarray(lists.value_lengths())
+        self.unit = _unit(lists, width)
+        self.sides = blocks.sides(self.unit)
+
+
+def _close(a: _Pack, b: _Pack, blocks: Blocks, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of linked vectors, up to about a million pairs at a time."""
+    step, n = 128, len(b.ids)
+    distances = np.empty((step, n), dtype=np.float32)
+    near, part = np.empty((2, step, n), dtype=bool)
+    found, held = [], 0
+    for at in range(0, len(a.ids), step):
+        rows = min(step, len(a.ids) - at)
+        near[:] = False
+        for (left, _), (_, right), budget in zip(a.sides, b.sides, blocks.budget):
+            np.matmul(left[at:at + rows], right, out=distances[:rows])
+            near[:rows] |= np.less_equal(distances[:rows], budget, out=part[:rows])
+        x, y = np.divmod(np.flatnonzero(near), n)
+        x += at
+        if a is b:
+            once = a.ids[x] < a.ids[y]
+            x, y = x[once], y[once]
+        for c in range(0, len(x), 20_000):
+            p, q = x[c:c + 20_000], y[c:c + 20_000]
+            keep = (np.einsum("ij,ij->i", a.unit[p], b.unit[q]) >= cosine) & (a.sizes[p] == b.sizes[q])
+            found.append((p[keep], q[keep]))
+            held += len(found[-1][0])
+        if held > 1_000_000:
+            yield tuple(np.concatenate(side) for side in zip(*found))
+            found, held = [], 0
+    if found:
+        yield tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _compare(width: int, cosine: float):
+    blocks = Blocks(width, cosine)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, a = None, None
+        for batch in batches:
+            for i, (one, other) in enumerate(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())):
+                if one != number:
+                    number, a = one, _Pack(batch.column("rows_a")[i].values, width, blocks)
+                b = a if one == other else _Pack(batch.column("rows_b")[i].values, width, blocks)
+                ids, shift = (a.ids, 0) if a is b else (np.concatenate((a.ids, b.ids)), len(a.ids))
+                count, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+                for x, y in _close(a, b, blocks, cosine):
+                    y = y + shift
+                    count += np.bincount(np.concatenate((x, y)), minlength=len(ids))
+                    label = _links(np.concatenate((x, np.arange(len(ids)))), np.concatenate((y, label)), len(ids))
+                linked = np.flatnonzero(count)
+                yield pa.record_batch([pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[label[linked]])],
+                                      names=["vec_id", "links", "other"])
     return compare
 
 
@@ -156,9 +139,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     or non-finite component link with nothing, nor do vectors of different
     lengths. An empty table gives no rows.
 
-    Cells are centred on a bounded sample of vectors, which decides the cost but
-    not the result. A cell with many rows is dealt out in tiles, each pair of tiles
-    a task of its own, and a tile returns link counts and one edge per vector,
+    Every two packs are compared, so time grows with the square of the number of
+    vectors; a task holds a few packs, and returns link counts and one edge per vector,
     never its pairs.
     """
     value = F.col("embedding")
@@ -171,26 +153,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     if not n:
         return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    wanted = min(-(-n // CELL_ROWS), MOST_CELLS)
-    # About twice as many as wanted, so that few vectors are sorted.
-    sample = (valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < 2 * wanted + 20).orderBy(F.xxhash64("vec_id"), "vec_id")
-              .limit(wanted).select("embedding").toArrow())
-    blocks = Blocks(width, cosine, _unit(sample["embedding"].combine_chunks(), width))
-    placed = stored(valid.mapInArrow(_assign(width, blocks), f"vec_id long, embedding array<{kind}>, block int, home int, "
-                                                             "cells array<int>"), "placed")
-    spread = placed.select("vec_id", "embedding", "block", "home", F.explode("cells").alias("cell"))
-    at_home = F.col("home") == F.col("cell")
-    # One row per block and cell.
-    tiles = (spread.groupBy("block", "cell").agg(F.ceil(F.count_if(at_home) / TILE).cast("int").alias("rows"),
-                                        F.ceil(F.count("*") / TILE).cast("int").alias("columns")).where("rows > 0"))
-    spread = spread.withColumn("at_home", at_home).join(F.broadcast(tiles), ["block", "cell"])
-    salt = lambda n: F.expr(f"cast(pmod(xxhash64(vec_id), {n}) as int)")
-    every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
-    sides = [side.select("block", "cell", "row", "column", "vec_id", "embedding", "at_home", F.lit(left).alias("left")) for left, side in (
-        (True, spread.where("at_home").withColumn("row", salt("rows")).withColumn("column", every("columns"))),
-        (False, spread.withColumn("column", salt("columns")).withColumn("row", every("rows"))))]
-    found = stored(sides[0].unionByName(sides[1]).groupBy("block", "cell", "row", "column").applyInArrow(
-        _compare(width, cosine, blocks), "vec_id long, links long, other long"), "found")
+    packs = -(-n // max(1, min(PACK, PACK_VALUES // width)))
+    dealt = stored(valid.groupBy(F.expr(f"cast(pmod(xxhash64(vec_id), {packs}) as int)").alias("pack"))
+                   .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")), "packs")
+    one, other = dealt.toDF("a", "rows_a"), dealt.toDF("b", "rows_b")
+    # Of the two orders in which packs meet, each task gets about half.
+    once = (F.col("a") == F.col("b")) | ((F.col("a") < F.col("b")) == ((F.col("a") + F.col("b")) % 2 == 0))
+    with session_conf(vectors.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = stored(one.join(other.hint("shuffle_replicate_nl"), once)
+                       .mapInArrow(_compare(width, cosine), "vec_id long, links long, other long"), "found")
     part = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return (source.select("vec_id").join(links, "vec_id", "left").join(part.withColumnRenamed("node", "vec_id"), "vec_id", "left")
