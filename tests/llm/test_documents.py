@@ -233,6 +233,18 @@ def test_quality_scores_separate_held_out_texts(spark, none):
     assert preferences.quality_scores(none, labels).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # Made-up measures: a single bad document among many good ones still meets each of them.
+    rows = [(i, [float(i == 77)] * preferences.MEASURES, i != 77) for i in range(25_000)]
+    known = spark.createDataFrame(rows, "doc_id long, measures array<float>, good boolean")
+    pairs = preferences._pairs(known)
+    assert pairs.count() == 24_999 and pairs.where("better[0] = 0 and worse[0] = 1").count() == 24_999
+    # More than 20,000 labels, of which one has a measure that no other has.
+    model = preferences.fit(known)
+    assert np.isclose(model.mean[0], 1 / 25_000) and model.weights[0] < 0
+    assert model.score(np.array([[1.0] * preferences.MEASURES, [0.0] * preferences.MEASURES])).round().tolist() == [0, 1]
+
+
 def test_language_model_is_a_distribution_and_beats_counts(spark, docs, none):
     # Two made-up languages: after a few words the model knows which one it reads.
     rng = random.Random(6)
