@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,30 @@ def test_csv_files_bind_by_their_own_header_and_paths_may_hold_blanks(spark, scr
         plan, "uri string, read_from string, file_format string, taxi_type string, extracted_at string, status string"),
         f"{scratch}/landed")
     assert sorted((r.a, r.b) for r in spark.read.parquet(f"{scratch}/landed").collect()) == [(1, "x"), (2, "y")]
+
+
+def test_broken_parquet_files_cost_no_further_jobs(spark, sf001, scratch):
+    # Files damaged on purpose: cut off, overwritten in the middle, and one without rows.
+    rows = spark.read.parquet(f"{sf001}/yellow_trips.parquet").limit(20).toArrow()
+    jobs = []
+    for broken in ({0}, {0, 2, 4, 6, 8, 10}):
+        files, name = [], len(broken)
+        for i in range(12):
+            path = f"{scratch}/{name}_{i}.parquet"
+            pq.write_table(rows.slice(0, 0) if i == 11 else rows, path)
+            with open(path, "r+b") as file:
+                if i in broken - {0}:
+                    file.truncate(500)
+                elif i in broken:
+                    file.seek(4)
+                    file.write(b"\xff" * 400)
+            files.append((i, "yellow", "2022-01", i, 1, "parquet", f"u{i}", 200, 1, path))
+        catalogue = spark.createDataFrame(files, "file_id long, taxi_type string, period string, chunk int, mirror_rank int, "
+                                                 "file_format string, uri string, http_status int, attempts int, read_from string")
+        spark.sparkContext.setJobGroup(f"broken {name}", "")
+        log = loading.land_files_with_retries(spark, catalogue, f"{scratch}/landing_{name}")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"broken {name}")))
+        assert {r.file_id: (r.outcome, r.rows_landed) for r in log.collect()} == {
+            i: ("unreadable", 0) if i in broken else ("landed", 0 if i == 11 else 20) for i in range(12)}
+        assert spark.read.parquet(f"{scratch}/landing_{name}").count() == 20 * (11 - name)
+    assert abs(jobs[0] - jobs[1]) <= 2, jobs
