@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.operators import sinks, transforms
+from tripkit.session import session_conf
 from tripkit.sources import files
 
 
@@ -57,6 +58,20 @@ def test_seed_tells_null_empty_and_literal_texts_apart(spark, scratch):
     assert {r.id: r.name for r in files.load_seed(spark, path, schema).collect()} == dict(enumerate(texts))
 
 
+def test_headers_are_found_without_passing_lines_to_python(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/in")
+    for i, header in enumerate(["id,n", "n,id", "id,n", "n,id", ""]):
+        text = f"{header}\n" + "1,2\n" * (50_000 if i < 2 else 1)
+        with (gzip.open(f"{scratch}/in/{i}.csv.gz", "wt") if i % 2 else open(f"{scratch}/in/{i}.csv", "w")) as fh:
+            fh.write(text)
+    open(f"{scratch}/in/5.csv", "w").close()
+    monkeypatch.delattr(type(spark.range(1)), "mapInArrow")
+    for size in ("128m", "10k"):  # whole files, and large ones in pieces
+        with session_conf(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            layouts = files.header_layouts(spark, f"{scratch}/in")
+        assert [[os.path.basename(f)[0] for f in layout] for layout in layouts] == [["4"], ["0", "2"], ["1", "3"]]
+
+
 def test_a_file_that_breaks_off_leaves_its_table(spark, scratch):
     good, bad, target = f"{scratch}/good.csv.gz", f"{scratch}/bad.csv.gz", f"{scratch}/table"
     with gzip.open(good, "wt") as fh:
